@@ -83,16 +83,21 @@ def quarantine_feed(bronze: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def add_url_id_features(silver: DataFrame) -> DataFrame:
+    """Add URL length (code points), literal 's3' flag and non-negative id remainders."""
+    url = F.col("image_url")
+    return (silver
+            .withColumn("url_length", F.char_length(url))
+            .withColumn("has_s3", F.when(F.instr(url, "s3") > 0, 1).otherwise(0))
+            .withColumn("id_mod_10", F.pmod(F.col("item_id"), F.lit(10)).cast("long"))
+            .withColumn("id_mod_100", F.pmod(F.col("item_id"), F.lit(100)).cast("long")))
+
+
 def url_id_features(silver: DataFrame) -> DataFrame:
     """URL length, literal 's3' flag and id remainders of each silver row."""
-    url = F.col("image_url")
-    return silver.select(
-        "item_id", "confidence_score", "confidence_tier",
-        F.char_length(url).alias("url_length"),
-        F.when(F.instr(url, "s3") > 0, 1).otherwise(0).alias("has_s3"),
-        F.pmod(F.col("item_id"), F.lit(10)).cast("long").alias("id_mod_10"),
-        F.pmod(F.col("item_id"), F.lit(100)).cast("long").alias("id_mod_100"),
-    )
+    return add_url_id_features(silver).select(
+        "item_id", "confidence_score", "confidence_tier", "url_length", "has_s3",
+        "id_mod_10", "id_mod_100")
 
 
 def label_codes(silver: DataFrame) -> DataFrame:
