@@ -48,3 +48,12 @@ def percent_half_even(num: Column, den: Column, decimals: int) -> Column:
 def percent_change_half_even(new: Column, old: Column, decimals: int) -> Column:
     """(new − old) / old × 100 rounded half to even; null when old is null or 0."""
     return percent_half_even(new.cast("long") - old.cast("long"), old, decimals)
+
+
+def mean_half_up(units_sum: Column, count: Column, decimals: int) -> Column:
+    """Mean of values held as integer units of 10^-decimals, rounded half up
+    (ties away from zero), as a double; null when count is 0."""
+    a = units_sum.cast("long")
+    n = count.cast("long")
+    q = _floor_div(F.abs(a) * 2 + n, n * 2)
+    return F.when(n > 0, F.when(a < 0, -q).otherwise(q) / F.lit(float(10 ** decimals)))

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from vitrine.functions.rounding import percent_half_up
+from vitrine.functions.rounding import mean_half_up, percent_half_up
 from vitrine.functions.tiers import confidence_tier
 
 
@@ -21,13 +21,15 @@ def _run_time(processed_at: dt.datetime | Column) -> Column:
     return processed_at if isinstance(processed_at, Column) else F.lit(processed_at).cast("timestamp")
 
 
-def clean_feed(bronze: DataFrame, processed_at: dt.datetime | Column) -> DataFrame:
+def clean_feed(bronze: DataFrame, processed_at: dt.datetime | Column,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver rows from bronze feed rows.
 
     Rows without image URL or category are dropped; blank categories stay. The
     category is lower-cased after trimming U+0020 blanks only (tabs stay). The
     tier is taken from the unrounded confidence, the stored score is rounded
     half up to 4 places; null scores are tier 'low', NaN scores tier 'high'.
+    Raw columns named in ``keep`` are carried along unchanged.
     """
     conf = F.col("category_confidence")
     return (bronze
@@ -37,27 +39,38 @@ def clean_feed(bronze: DataFrame, processed_at: dt.datetime | Column) -> DataFra
                     F.round(conf, 4).alias("confidence_score"),
                     F.col("image_url"),
                     confidence_tier(conf).alias("confidence_tier"),
-                    _run_time(processed_at).alias("processed_at")))
+                    _run_time(processed_at).alias("processed_at"),
+                    *keep))
 
 
 def summarize_categories(silver: DataFrame, processed_at: dt.datetime | Column) -> DataFrame:
     """Gold rows: per category counts, rounded confidence statistics and tier counts.
 
     One pass with partial aggregation; the output is ordered by total_items
-    descending, then category.
+    descending, then category. Scores carry 4 decimals, so the mean is summed
+    exactly in integer units of 0.0001 (independent of summation order) and
+    then rounded half up; a NaN score makes the mean NaN.
     """
     score = F.col("confidence_score")
     tier = F.col("confidence_tier")
+    finite = score.isNotNull() & ~F.isnan(score)
+    units = F.when(finite, F.round(score * 10000).cast("long"))
     counted = (silver.groupBy("category").agg(
         F.count(F.lit(1)).alias("total_items"),
-        F.round(F.avg(score), 4).alias("avg_confidence"),
+        F.sum(units).alias("_units"), F.count(units).alias("_finite"),
+        F.max(F.isnan(score).cast("int")).alias("_nan"),
         F.round(F.min(score), 4).alias("min_confidence"),
         F.round(F.max(score), 4).alias("max_confidence"),
         F.count(F.when(tier == "high", 1)).alias("high_confidence_count"),
         F.count(F.when(tier == "medium", 1)).alias("medium_confidence_count"),
         F.count(F.when(tier == "low", 1)).alias("low_confidence_count"),
     ))
+    mean = F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(
+        mean_half_up(F.col("_units"), F.col("_finite"), 4))
     return (counted
+            .select("category", "total_items", mean.alias("avg_confidence"), "min_confidence",
+                    "max_confidence", "high_confidence_count", "medium_confidence_count",
+                    "low_confidence_count")
             .withColumn("high_confidence_pct",
                         percent_half_up(F.col("high_confidence_count"), F.col("total_items"), 2))
             .withColumn("gold_processed_at", _run_time(processed_at))

@@ -26,6 +26,8 @@ _READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    # Only an unquoted empty field is null; a quoted "" stays the empty string.
+    "nullValue": "\u0000",
 }
 
 

@@ -20,6 +20,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
+    # Only an unquoted empty field is null; a quoted "" stays the empty string.
+    "nullValue": "\u0000",
 }
 
 
