@@ -60,3 +60,14 @@ def test_scanner_and_returns_runs(spark, sf001):
     assert_same_rows(scan.select("item_no", "score_id", "true_label", "predicted_label",
                                  "confidence", "correct"), sf001, runs.SCAN_BATCH_DRAW_SQL)
     assert_same_rows(runs.returns_risk_run(spark, sf001), sf001, runs.RETURNS_RISK_RUN_SQL)
+
+
+def test_dashboard_tables_match_single_jobs(spark, sf001):
+    from vitrine.plans import dashboard, scans, scoring
+    index = {(r.tab, r.table_name): r for r in dashboard.dashboard_tables(spark, sf001).collect()}
+    assert {t for t, _ in index} == {"overview", "scanner", "trend", "returns"}
+    kpis = spark.read.parquet(index[("overview", "prediction_kpis")].path)
+    assert_same_rows(kpis, sf001, scoring.PREDICTION_KPIS_SQL)
+    trend = spark.read.parquet(index[("trend", "trend_log")].path)
+    assert_same_rows(trend, sf001, scans.TREND_LOG_SQL)
+    assert index[("returns", "risk_error_rate")].rows == 3

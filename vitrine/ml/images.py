@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import PCA
@@ -21,7 +22,7 @@ from vitrine.functions.hashing import seeded_hash, unit_interval
 from vitrine.operators.images import IMAGE_PIXELS
 
 HIDDEN_UNITS = 64
-MAX_ITER = 200
+MAX_ITER = 100
 BLOCK_SIZE = 64
 VALIDATION_SHARE = 0.1
 
@@ -48,12 +49,14 @@ def fit_image_model(train: DataFrame, class_names: list[str], seed: int = 42) ->
     """Train on prepared images carrying ``class_id``; 10% are held out for validation."""
     rows = with_features(train).withColumn("label", F.col("class_id").cast("double"))
     held = unit_interval(seeded_hash(F.col("item_id"), seed)) < VALIDATION_SHARE
-    fit_rows = rows.where(~held)
+    # The solver makes one pass per iteration: keep the prepared rows in memory.
+    fit_rows = rows.where(~held).persist(StorageLevel.MEMORY_AND_DISK)
     check_rows = rows.where(held)
     mlp = MultilayerPerceptronClassifier(
         layers=[IMAGE_PIXELS, HIDDEN_UNITS, len(class_names)], maxIter=MAX_ITER,
         blockSize=BLOCK_SIZE, seed=seed, featuresCol="features", labelCol="label")
     model = Pipeline(stages=[mlp]).fit(fit_rows)
+    fit_rows.unpersist()
     scored = model.transform(check_rows)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     return ImageModel(model, class_names, acc)
@@ -62,7 +65,10 @@ def fit_image_model(train: DataFrame, class_names: list[str], seed: int = 42) ->
 def fit_embedding(prepared: DataFrame, dims: int = 64) -> PipelineModel:
     """Principal components of the prepared images (a d × 784 projection)."""
     pca = PCA(k=dims, inputCol="features", outputCol="pca")
-    return Pipeline(stages=[pca]).fit(with_features(prepared))
+    rows = with_features(prepared).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    model = Pipeline(stages=[pca]).fit(rows)
+    rows.unpersist()
+    return model
 
 
 def embed(model: PipelineModel, prepared: DataFrame) -> DataFrame:
