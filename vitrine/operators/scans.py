@@ -1,8 +1,11 @@
 """Warehouse scan-log analytics.
 
 The log may hold re-sent copies of a scan (same scan_id, identical columns), so
-every measure first keeps one row per scan_id. ``dropDuplicates`` aggregates
-map-side before the shuffle, so copies cost little network.
+every measure first keeps one row per scan_id. Because copies are identical,
+``distinct()`` over the columns a measure needs (scan_id always among them) is
+the same as one row per scan_id, and it plans as a hash aggregation combined
+map-side; ``dropDuplicates`` on scan_id alone would carry string columns
+through a sort-based aggregation instead.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_scans(scan_log: DataFrame) -> DataFrame:
-    """One row per scan_id."""
-    return scan_log.dropDuplicates(["scan_id"])
+    """One row per scan_id (copies of a scan are identical in every column)."""
+    return scan_log.distinct()
 
 
 def _is_correct():
