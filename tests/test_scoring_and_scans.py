@@ -40,6 +40,8 @@ CASES = [
     (scans.hottest_and_sharpest, scans.HOTTEST_AND_SHARPEST_SQL, False),
     (scans.rising_falling, scans.RISING_FALLING_SQL, True),
     (scans.csv_export_round_trip, scans.TREND_LOG_SQL, False),
+    (scoring.model_version_accuracy, scoring.MODEL_VERSION_ACCURACY_SQL, True),
+    (scans.scan_arrival_delay, scans.SCAN_ARRIVAL_DELAY_SQL, True),
 ]
 
 
@@ -88,3 +90,16 @@ def test_approx_distinct_items_within_bound(spark, sf001):
         r = got[(week, label)]
         assert r.scans == n
         assert abs(r.distinct_items - items) <= max(0.05 * items, 2 if items < 40 else 0)
+
+
+def test_fixture_loader(spark, tmp_path):
+    import json
+    from vitrine.sources.fixtures import load_fixture
+    (tmp_path / "rows.json").write_text(json.dumps([{"zip": 10001, "fare": 2.5}, {"zip": 7}]))
+    (tmp_path / "rows.csv").write_text("zip,fare\n10001,2.5\n7,\n")
+    rows = load_fixture(spark, str(tmp_path / "rows.json")).orderBy("zip").collect()
+    assert [(r.zip, r.fare) for r in rows] == [(7, None), (10001, 2.5)]
+    text = load_fixture(spark, str(tmp_path / "rows.csv"))
+    assert dict(text.dtypes) == {"zip": "string", "fare": "string"}
+    with pytest.raises(ValueError):
+        load_fixture(spark, str(tmp_path / "rows.txt"))

@@ -153,3 +153,16 @@ def label_choices(scores: DataFrame) -> DataFrame:
     first = labels.sparkSession.range(1).select(F.lit(0).alias("position"), F.lit("All").alias("label"))
     return first.unionByName(numbered)
 
+
+
+def accuracy_by_model_version(scores: DataFrame, scored: DataFrame) -> DataFrame:
+    """Labelled scorings, correct and accuracy per model version, best first."""
+    versions = scores.select("score_id", "model_version")
+    per = (labelled(scored).join(versions, "score_id")
+           .groupBy("model_version")
+           .agg(F.count(F.lit(1)).alias("labelled"),
+                F.count(F.when(F.col("correct"), 1)).alias("correct"),
+                F.avg("p").alias("mean_confidence")))
+    return (per.withColumn("accuracy", (F.col("correct") / F.col("labelled")).cast("double"))
+            .select("model_version", "labelled", "correct", "accuracy", "mean_confidence")
+            .orderBy(F.col("accuracy").desc(), "model_version"))

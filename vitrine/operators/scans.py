@@ -116,3 +116,19 @@ def approx_distinct_items(scans: DataFrame, rsd: float = DISTINCT_ITEMS_RSD) ->
     return weekly.groupBy("week", "predicted_label").agg(
         F.approx_count_distinct("item_id", rsd).alias("distinct_items"),
         F.count(F.lit(1)).alias("scans"))
+
+
+def arrival_delay(scans: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
+    """Per UTC day of scanning: scans, scans arriving later than the bound, their share,
+    and the mean and maximum delay between scanned_at and received_at in seconds."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("scanned_at")) / F.lit(1e6)
+    days = scans.select(F.date_from_unix_date(
+        F.floor(F.unix_micros("scanned_at") / F.lit(86_400_000_000)).cast("int")).alias("scan_date"),
+        delay.alias("delay_s"))
+    per = days.groupBy("scan_date").agg(
+        F.count(F.lit(1)).alias("scans"),
+        F.count(F.when(F.col("delay_s") > late_after_seconds, 1)).alias("late_scans"),
+        F.avg("delay_s").alias("mean_delay_s"), F.max("delay_s").alias("max_delay_s"))
+    return (per.withColumn("late_share", (F.col("late_scans") / F.col("scans")).cast("double"))
+            .select("scan_date", "scans", "late_scans", "late_share", "mean_delay_s", "max_delay_s")
+            .orderBy("scan_date"))

@@ -239,3 +239,19 @@ def csv_export_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the trend log as CSV with header, read it back with the declared schema."""
     path = export_csv(trend(spark, root), f"{run_folder(spark, 'trend-csv')}/trend_log")
     return read_csv_log(spark, path, TREND_LOG_SCHEMA)
+
+
+def scan_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per scan day: how many distinct scans reached the log more than a day late."""
+    return ops.arrival_delay(distinct_scans(spark, root, "scanned_at", "received_at"))
+
+
+SCAN_ARRIVAL_DELAY_SQL = SCANS_SQL + """
+, d AS (SELECT timezone('UTC', scanned_at)::DATE AS scan_date,
+               (epoch_us(received_at) - epoch_us(scanned_at)) / 1e6 AS delay_s FROM scans)
+SELECT scan_date, count(*)::BIGINT AS scans,
+       count(*) FILTER (WHERE delay_s > 86400)::BIGINT AS late_scans,
+       (count(*) FILTER (WHERE delay_s > 86400) / count(*))::DOUBLE AS late_share,
+       avg(delay_s)::DOUBLE AS mean_delay_s, max(delay_s)::DOUBLE AS max_delay_s
+FROM d GROUP BY scan_date ORDER BY scan_date
+"""

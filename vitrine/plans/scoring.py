@@ -341,3 +341,19 @@ def risk_browse(spark: SparkSession, root: str, tier: str = "All") -> DataFrame:
 RISK_BROWSE_SQL = RISK_ITEMS_SQL + """
 SELECT *, (SELECT count(*) FROM items)::BIGINT AS matches FROM items ORDER BY score_id LIMIT 200
 """
+
+
+def model_version_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each model version on its labelled scorings, to compare releases."""
+    scores = read_table(spark, root, "model_scores", "score_id", "model_version")
+    return pred.accuracy_by_model_version(scores, scored(spark, root))
+
+
+MODEL_VERSION_ACCURACY_SQL = SCORED_SQL + """
+SELECT m.model_version, count(*)::BIGINT AS labelled,
+       count(*) FILTER (WHERE correct)::BIGINT AS correct,
+       (count(*) FILTER (WHERE correct) / count(*))::DOUBLE AS accuracy,
+       avg(p)::DOUBLE AS mean_confidence
+FROM labelled JOIN model_scores m USING (score_id)
+GROUP BY m.model_version ORDER BY accuracy DESC, m.model_version
+"""
