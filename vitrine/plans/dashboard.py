@@ -2,13 +2,15 @@
 
 The shared inputs (scored predictions, distinct scans, silver items) are read
 once and cached; every tab table is built from them and written under one run
-folder, replacing the previous refresh. The job returns an index of the
-written tables with their row counts.
+folder, replacing the previous refresh. The tables are small aggregates, so
+their writes are submitted as concurrent Spark jobs. The job returns an index
+of the written tables with their row counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ from vitrine.session import run_folder
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.tables import read_table
 
+# Tab tables written at the same time (each write is a separate Spark job).
+CONCURRENT_WRITES = 4
+
 
 def tab_tables(scored_rows: DataFrame, scan_rows: DataFrame, silver: DataFrame,
                class_names: list[str]) -> dict[str, dict[str, DataFrame]]:
@@ -70,12 +75,19 @@ def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
                                ).persist(StorageLevel.MEMORY_AND_DISK)
     silver = feed_ops.clean_feed(read_table(spark, root, "feed_rows"), dt.datetime.now(dt.timezone.utc))
     names = pred.class_names_in_order(read_table(spark, root, "class_names"))
+    scored_rows.count()
+    scan_rows.count()
     warehouse = Warehouse(spark, run_folder(spark, "dashboard"))
-    index = []
-    for tab, tables in tab_tables(scored_rows, scan_rows, silver, names).items():
-        for name, df in tables.items():
-            written = warehouse.replace(f"{tab}/{name}", df)
-            index.append((tab, name, warehouse.path(f"{tab}/{name}"), written.count()))
+    jobs = [(tab, name, df) for tab, tables in tab_tables(scored_rows, scan_rows, silver, names).items()
+            for name, df in tables.items()]
+
+    def refresh(job):
+        tab, name, df = job
+        written = warehouse.replace(f"{tab}/{name}", df)
+        return tab, name, warehouse.path(f"{tab}/{name}"), written.count()
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        index = list(pool.map(refresh, jobs))
     scored_rows.unpersist()
     scan_rows.unpersist()
     return spark.createDataFrame(index, "tab string, table_name string, path string, rows long")
