@@ -32,7 +32,7 @@ def first_by_hash(df: DataFrame, hash_col: Column, tie_col: str, n: int,
 
 # Hash bits of the first-level histogram and the salt of the boundary refinement.
 _BUCKET_BITS = 16
-_SALT = 1024
+_SALT = 1 << 16
 
 
 def ordered_prefix_split(df: DataFrame, hash_col: Column, order: list[Column], share: float,
