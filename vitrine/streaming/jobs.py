@@ -1,13 +1,16 @@
 """Streaming jobs: feed ingest, distinct scans, scan figures, weekly demand, risk flags.
 
-Each function starts one ``availableNow`` run over the files that have
-arrived, waits for it and returns. Calling it again later resumes from the
-checkpoint and processes only new files.
+By default each function starts one ``availableNow`` run over the files that
+have arrived, waits for it and returns None; calling it again later resumes
+from the checkpoint and processes only new files. With ``every`` (for example
+"1 minute") the query keeps running on that processing-time trigger and its
+handle is returned.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.dimensions import bounded_broadcast
 from vitrine.functions.tiers import return_risk
@@ -25,17 +28,21 @@ LATE_BOUND = "14 days"
 RESEND_BOUND = "1 day"
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def ingest_feed_stream(spark: SparkSession, path_glob: str, bronze_path: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       every: str | None = None) -> StreamingQuery | None:
     """Append newly arrived feed CSV files to the bronze parquet table, each file once."""
     rows = stream_feed_folder(spark, path_glob, max_files_per_trigger)
-    _run(rows.writeStream.format("parquet").option("path", bronze_path).outputMode("append"),
-         checkpoint)
+    return _run(rows.writeStream.format("parquet").option("path", bronze_path)
+                .outputMode("append"), checkpoint, every)
 
 
 def read_scan_stream(spark: SparkSession, path_glob: str,
@@ -60,11 +67,12 @@ def distinct_scan_stream(scans: DataFrame, resend_bound: str | None = None) -> D
 
 
 def append_distinct_scans(spark: SparkSession, path_glob: str, table_path: str,
-                          checkpoint: str, resend_bound: str | None = None) -> None:
+                          checkpoint: str, resend_bound: str | None = None,
+                          every: str | None = None) -> StreamingQuery | None:
     """Append each newly arrived scan once to the clean scan table (late scans kept)."""
     scans = distinct_scan_stream(read_scan_stream(spark, path_glob), resend_bound)
-    _run(scans.writeStream.format("parquet").option("path", table_path).outputMode("append"),
-         checkpoint)
+    return _run(scans.writeStream.format("parquet").option("path", table_path)
+                .outputMode("append"), checkpoint, every)
 
 
 def hourly_scan_figures(scans: DataFrame) -> DataFrame:
@@ -81,11 +89,11 @@ def hourly_scan_figures(scans: DataFrame) -> DataFrame:
 
 
 def update_scan_figures(spark: SparkSession, path_glob: str, result_path: str,
-                        checkpoint: str) -> None:
+                        checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Run the hourly figures in update mode; changed groups go to per-epoch folders."""
     figures = hourly_scan_figures(read_scan_stream(spark, path_glob))
-    _run(figures.writeStream.outputMode("update").foreachBatch(epoch_writer(result_path)),
-         checkpoint)
+    return _run(figures.writeStream.outputMode("update")
+                .foreachBatch(epoch_writer(result_path)), checkpoint, every)
 
 
 def weekly_demand(scans: DataFrame) -> DataFrame:
@@ -103,11 +111,11 @@ def weekly_demand(scans: DataFrame) -> DataFrame:
 
 
 def refresh_weekly_demand(spark: SparkSession, path_glob: str, result_path: str,
-                          checkpoint: str) -> None:
+                          checkpoint: str, every: str | None = None) -> StreamingQuery | None:
     """Run the weekly counts in complete mode; each epoch writes the full result."""
     counts = weekly_demand(read_scan_stream(spark, path_glob))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(epoch_writer(result_path)),
-         checkpoint)
+    return _run(counts.writeStream.outputMode("complete")
+                .foreachBatch(epoch_writer(result_path)), checkpoint, every)
 
 
 def risk_flags(scores: DataFrame, classes: DataFrame) -> DataFrame:
@@ -125,8 +133,9 @@ def risk_flags(scores: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def flag_risky_scorings(spark: SparkSession, path_glob: str, classes: DataFrame,
-                        review_path: str, checkpoint: str) -> None:
+                        review_path: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery | None:
     """Append newly arrived High/Medium-risk scorings to the review table, each once."""
     scores = spark.readStream.schema(MODEL_SCORES_SCHEMA).parquet(path_glob)
-    _run(risk_flags(scores, classes).writeStream.format("parquet")
-         .option("path", review_path).outputMode("append"), checkpoint)
+    return _run(risk_flags(scores, classes).writeStream.format("parquet")
+                .option("path", review_path).outputMode("append"), checkpoint, every)
