@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, oracle_rows
+from comparisons import assert_same_rows, data_dir, oracle_rows
 from vitrine.plans import catalogue, vectors
 
 CASES = [

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 from vitrine.plans import medallion as plan
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from comparisons import assert_same_rows, data_dir
 from vitrine.functions.hashing import seeded_hash
 from vitrine.operators.sampling import ordered_prefix_split
 from vitrine.plans import sampling

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from comparisons import assert_same_rows, data_dir
 from vitrine.plans import scans, scoring
 
 CLASS_NAMES = ["Blouse", "Jacket", "Skirt", "Hoodie", "Boot", "Loafer", "Scarf", "Backpack",
@@ -81,7 +81,7 @@ def test_quantiles_within_rank_error(spark, sf001):
 
 
 def test_approx_distinct_items_within_bound(spark, sf001):
-    from conftest import oracle_rows
+    from comparisons import oracle_rows
     got = {(r.week, r.predicted_label): r for r in scans.approx_distinct_items(spark, sf001).collect()}
     _, exact = oracle_rows(sf001, scans.SCANS_SQL + """
         SELECT week_date, predicted_label, count(DISTINCT item_id), count(*) FROM scans GROUP BY ALL""")
