@@ -12,6 +12,7 @@ CASES = [
     (catalogue.tagger_status, catalogue.TAGGER_STATUS_SQL, False),
     (catalogue.tagging_summary, catalogue.TAGGING_SUMMARY_SQL, False),
     (catalogue.fare_by_zone, catalogue.FARE_BY_ZONE_SQL, False),
+    (catalogue.tag_label_summary, catalogue.TAG_LABEL_SUMMARY_SQL, True),
 ]
 
 

@@ -103,3 +103,31 @@ FARE_BY_ZONE_SQL = """
 SELECT pickup_zip, round(sum(fare_amount::DECIMAL(18, 2)), 2)::DOUBLE AS total_fare
 FROM trips GROUP BY pickup_zip
 """
+
+
+def tag_label_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per predicted label of the tagging log (exact copies once): saves, mean confidence,
+    status counts and the accepted share, most saved label first."""
+    saves = read_table(spark, root, "tag_log", "filename", "predicted_label", "confidence",
+                       "tagged_at").dropDuplicates()
+    status = tag_status(F.col("confidence"))
+    per = saves.groupBy("predicted_label").agg(
+        F.count(F.lit(1)).alias("saves"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.count(F.when(status == "accepted", 1)).alias("accepted"),
+        F.count(F.when(status == "low-confidence", 1)).alias("low_confidence"),
+        F.count(F.when(status == "uncertain", 1)).alias("uncertain"))
+    return (per.withColumn("accepted_share", (F.col("accepted") / F.col("saves")).cast("double"))
+            .orderBy(F.col("saves").desc(), "predicted_label"))
+
+
+TAG_LABEL_SUMMARY_SQL = f"""
+WITH saves AS (SELECT DISTINCT filename, predicted_label, confidence, tagged_at FROM tag_log),
+s AS (SELECT *, {_STATUS_SQL} AS status FROM saves)
+SELECT predicted_label, count(*)::BIGINT AS saves, avg(confidence)::DOUBLE AS mean_confidence,
+       count(*) FILTER (WHERE status = 'accepted')::BIGINT AS accepted,
+       count(*) FILTER (WHERE status = 'low-confidence')::BIGINT AS low_confidence,
+       count(*) FILTER (WHERE status = 'uncertain')::BIGINT AS uncertain,
+       (count(*) FILTER (WHERE status = 'accepted') / count(*))::DOUBLE AS accepted_share
+FROM s GROUP BY predicted_label ORDER BY saves DESC, predicted_label
+"""
