@@ -37,6 +37,7 @@ def _job(path: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="vitrine")
     parser.add_argument("--local", type=int, help="start a local session with this many cores")
     parser.add_argument("--shared", help="shared folder when the session names none")

@@ -42,6 +42,7 @@ class ImageModel:
 
 
 def with_features(prepared: DataFrame) -> DataFrame:
+    """Add the ``features`` vector column from the prepared 0–1 ``image`` array."""
     return prepared.withColumn("features", array_to_vector(F.col("image")))
 
 
@@ -72,5 +73,6 @@ def fit_embedding(prepared: DataFrame, dims: int = 64) -> PipelineModel:
 
 
 def embed(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """Add ``embedding`` (array<float>) by projecting each prepared image with the fitted model."""
     out = model.transform(with_features(prepared))
     return out.withColumn("embedding", vector_to_array(F.col("pca"), "float32")).drop("features", "pca")

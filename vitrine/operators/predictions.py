@@ -45,10 +45,12 @@ def score_predictions(scores: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def labelled(scored: DataFrame) -> DataFrame:
+    """Scorings whose true label is known."""
     return scored.where(F.col("true_label").isNotNull())
 
 
 def argmax_scoring(scored: DataFrame) -> DataFrame:
+    """Top class id, name, its probability as confidence, and correctness per scoring."""
     return scored.select("score_id", "item_id", "predicted_class_id", "predicted_label",
                          F.col("p").alias("confidence"), "correct")
 

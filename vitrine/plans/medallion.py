@@ -164,6 +164,7 @@ def silver_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_id_features(spark: SparkSession, root: str) -> DataFrame:
+    """URL length, 's3' flag and id remainders of every silver row (classifier inputs)."""
     return ops.url_id_features(silver_rows(spark, root))
 
 
@@ -179,6 +180,7 @@ FROM silver
 
 
 def label_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Alphabetical integer codes of the silver categories and tiers, as the classifiers encode them."""
     return ops.label_codes(silver_rows(spark, root))
 
 

@@ -17,6 +17,7 @@ from vitrine.sources.tables import read_table
 
 
 def distinct_scans(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The scan log's chosen columns, one row per scan_id."""
     cols = ("scan_id",) + tuple(c for c in columns if c != "scan_id")
     return ops.distinct_scans(read_table(spark, root, "scan_log", *cols))
 
@@ -31,6 +32,7 @@ WITH scans AS (
 
 
 def scan_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline scanner figures over distinct scans."""
     return ops.scan_kpis(distinct_scans(spark, root, "true_label", "predicted_label", "scan_time_ms"))
 
 
@@ -46,6 +48,7 @@ FROM scans
 
 
 def scan_batch_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Scanner figures per run (scan_batch_id), to compare runs."""
     return ops.scan_batch_kpis(distinct_scans(
         spark, root, "scan_batch_id", "true_label", "predicted_label", "scan_time_ms", "scanned_at"))
 
@@ -63,6 +66,7 @@ FROM scans GROUP BY scan_batch_id
 
 
 def scan_category_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Scan accuracy per true category, weakest first."""
     return ops.scan_category_accuracy(distinct_scans(spark, root, "true_label", "predicted_label"))
 
 
@@ -80,6 +84,7 @@ FROM q ORDER BY accuracy, category
 
 
 def accuracy_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Share of correct labelled scans per confidence tier, largest tier first."""
     return ops.accuracy_by_tier(distinct_scans(spark, root, "true_label", "predicted_label",
                                                "confidence"))
 
@@ -96,6 +101,7 @@ FROM per ORDER BY count DESC, tier
 
 
 def scan_time_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Model time per scan in 15 equal-width bins."""
     return ops.scan_time_histogram(distinct_scans(spark, root, "scan_time_ms"))
 
 
@@ -116,6 +122,7 @@ ORDER BY bin
 
 
 def scan_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Mean model time per item and the items per second and hour it implies."""
     return ops.scan_throughput(distinct_scans(spark, root, "scan_time_ms"))
 
 
@@ -128,10 +135,12 @@ FROM m
 
 
 def scan_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of scan time per class and overall."""
     return ops.scan_time_quantiles(distinct_scans(spark, root, "predicted_label", "scan_time_ms"))
 
 
 def approx_distinct_items(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products and exact scans per week and predicted class."""
     return ops.approx_distinct_items(distinct_scans(spark, root, "item_id", "predicted_label",
                                                     "scanned_at"))
 
@@ -169,6 +178,7 @@ def demand_trend_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_week_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's count and change in the latest week, biggest rise first."""
     return trends.latest_week_summary(trend(spark, root))
 
 
@@ -183,6 +193,7 @@ SELECT * FROM latest ORDER BY wow_change DESC NULLS LAST, category
 
 
 def weekly_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks × class-name table of distinct scans, 0 where none."""
     classes = read_table(spark, root, "class_names")
     scans = distinct_scans(spark, root, "predicted_label", "scanned_at")
     return trends.weekly_pivot(scans, pred.class_names_in_order(classes))
@@ -200,6 +211,7 @@ FROM scans GROUP BY week_date ORDER BY week_date
 
 
 def weeks_tracked(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct scan weeks with the first and latest week."""
     return trends.weeks_tracked(read_table(spark, root, "scan_log", "scanned_at"))
 
 
@@ -211,6 +223,7 @@ FROM scans
 
 
 def hottest_and_sharpest(spark: SparkSession, root: str) -> DataFrame:
+    """Largest rise and sharpest drop among the latest week's categories."""
     return trends.hottest_and_sharpest(trends.latest_week_summary(trend(spark, root)))
 
 
@@ -225,6 +238,7 @@ SELECT (SELECT category FROM hot) AS hottest_category, (SELECT wow_change FROM h
 
 
 def rising_falling(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-week categories that rose or fell, biggest change first."""
     return trends.rising_falling(trends.latest_week_summary(trend(spark, root)))
 
 

@@ -16,6 +16,7 @@ from vitrine.sources.tables import read_table
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:
+    """model_scores with the top class, its probability and correctness."""
     scores = read_table(spark, root, "model_scores", "score_id", "item_id", "true_label", "probs")
     classes = read_table(spark, root, "class_names")
     return pred.score_predictions(scores, classes)
@@ -38,6 +39,7 @@ labelled AS (SELECT * FROM scored WHERE true_label IS NOT NULL)
 
 
 def argmax_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Top class and confidence of every scoring."""
     return pred.argmax_scoring(scored(spark, root))
 
 
@@ -78,6 +80,7 @@ WHERE rank <= 3
 
 
 def prediction_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled scorings, correct, wrong and accuracy."""
     return pred.prediction_kpis(scored(spark, root))
 
 
@@ -92,6 +95,7 @@ FROM labelled
 
 
 def per_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per true class, weakest first."""
     return pred.per_class_accuracy(scored(spark, root))
 
 
@@ -103,6 +107,7 @@ FROM labelled GROUP BY true_label ORDER BY accuracy, true_label
 
 
 def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Long confusion matrix over the true labels, zero cells included."""
     return pred.confusion_counts(scored(spark, root))
 
 
@@ -116,6 +121,7 @@ LEFT JOIN cells ON cells.true_label = a.label AND cells.predicted_label = b.labe
 
 
 def confusion_normalised(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion cells with each true label's share per predicted label."""
     return pred.confusion_normalised(pred.confusion_counts(scored(spark, root)))
 
 
@@ -129,6 +135,7 @@ FROM counts
 
 
 def confusion_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per true label, one count column per class name."""
     classes = read_table(spark, root, "class_names")
     return pred.confusion_wide(scored(spark, root), pred.class_names_in_order(classes))
 
@@ -145,6 +152,7 @@ FROM labelled GROUP BY true_label
 
 
 def prediction_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How often each class is predicted, most frequent first."""
     return pred.prediction_distribution(scored(spark, root))
 
 
@@ -156,6 +164,7 @@ GROUP BY predicted_label ORDER BY n DESC, predicted_label
 
 
 def top_misclassified_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent wrong (true, predicted) pairs."""
     return pred.top_misclassified_pairs(scored(spark, root))
 
 
@@ -171,6 +180,7 @@ LIMIT 10
 
 def prediction_explorer(spark: SparkSession, root: str, label: str = "All",
                         mode: str = "All") -> DataFrame:
+    """First 200 labelled scorings matching a label and correctness filter, with the match count."""
     return pred.prediction_explorer(scored(spark, root), label, mode)
 
 
@@ -182,6 +192,7 @@ FROM labelled ORDER BY score_id LIMIT 200
 
 
 def label_choices(spark: SparkSession, root: str) -> DataFrame:
+    """'All' followed by the sorted distinct true labels."""
     return pred.label_choices(read_table(spark, root, "model_scores", "true_label"))
 
 
@@ -194,6 +205,7 @@ FROM (SELECT DISTINCT true_label AS label FROM model_scores WHERE true_label IS
 
 
 def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy and averages."""
     return classification_report(pred.labelled(scored(spark, root)))
 
 
@@ -227,6 +239,7 @@ SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * sup
 # ---------------------------------------------------------------- return risk
 
 def risk_items_of(spark: SparkSession, root: str) -> DataFrame:
+    """Return-risk tier and rounded confidence of every scoring."""
     return risk.risk_items(scored(spark, root))
 
 
@@ -242,6 +255,7 @@ RISK_ITEMS_SQL = SCORED_SQL + """
 
 
 def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of scorings per risk tier (High, Medium, Low)."""
     return risk.risk_tier_distribution(risk_items_of(spark, root))
 
 
@@ -260,6 +274,7 @@ FROM {_TIERS_SQL}
 
 
 def risk_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Error rate of labelled scorings per risk tier."""
     return risk.risk_error_rate(risk_items_of(spark, root))
 
 
@@ -281,6 +296,7 @@ FROM agg LEFT JOIN q ON q.return_risk = agg.return_risk
 
 
 def risk_lift(spark: SparkSession, root: str) -> DataFrame:
+    """How many times more often High-risk scorings are wrong than Low-risk ones."""
     return risk.risk_lift(risk.risk_error_rate(risk_items_of(spark, root)))
 
 
@@ -295,6 +311,7 @@ FROM rates
 
 
 def confidence_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Confidence histograms of correct and wrong labelled scorings."""
     return risk.confidence_histogram(risk_items_of(spark, root))
 
 
@@ -318,6 +335,7 @@ ORDER BY grid.correct, grid.bin
 
 
 def risk_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Items processed, flagged, blocked and safe, with shares."""
     return risk.risk_impact(risk_items_of(spark, root))
 
 
@@ -335,6 +353,7 @@ FROM t
 
 
 def risk_browse(spark: SparkSession, root: str, tier: str = "All") -> DataFrame:
+    """First 200 scorings of a risk tier with the match count."""
     return risk.risk_browse(risk_items_of(spark, root), tier)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

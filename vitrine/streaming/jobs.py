@@ -47,6 +47,7 @@ def ingest_feed_stream(spark: SparkSession, path_glob: str, bronze_path: str, ch
 
 def read_scan_stream(spark: SparkSession, path_glob: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Scan-log files arriving under ``path_glob`` as a stream with the declared schema."""
     reader = spark.readStream.schema(SCAN_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
