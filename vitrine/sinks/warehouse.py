@@ -3,7 +3,8 @@
 A table is the folder ``<root>/<name>``. The three write modes of the jobs map to
 Spark save modes:
 
-* create if absent -> ``mode("ignore")``: an existing table keeps its rows;
+* create if absent -> write only when no table exists (``errorifexists``);
+  an existing table keeps its rows;
 * replace in full  -> ``mode("overwrite")``;
 * append           -> ``mode("append")``.
 
@@ -52,8 +53,13 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def create_if_absent(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` unless it exists; return the table's rows."""
-        df.write.mode("ignore").parquet(self.path(name))
+        """Write ``df`` as table ``name`` unless it exists; return the table's rows.
+
+        A folder that exists without a readable table (a write that failed
+        part-way) is reported as an error instead of being read or skipped.
+        """
+        if not self.exists(name):
+            df.write.mode("errorifexists").parquet(self.path(name))
         return self._registered(name)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
