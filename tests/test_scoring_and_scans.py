@@ -103,3 +103,19 @@ def test_fixture_loader(spark, tmp_path):
     assert dict(text.dtypes) == {"zip": "string", "fare": "string"}
     with pytest.raises(ValueError):
         load_fixture(spark, str(tmp_path / "rows.txt"))
+
+
+def test_explorer_and_browser_filters(spark, sf001):
+    wrong_boots = scoring.prediction_explorer(spark, sf001, label="Boot", mode="Wrong only")
+    assert_same_rows(wrong_boots, sf001, scoring.SCORED_SQL + """
+        SELECT score_id, item_id, true_label, predicted_label, p AS confidence, correct,
+               (SELECT count(*) FROM labelled WHERE true_label = 'Boot' AND NOT correct)::BIGINT
+                 AS matches
+        FROM labelled WHERE true_label = 'Boot' AND NOT correct ORDER BY score_id LIMIT 200""",
+                     ordered=True)
+    medium = scoring.risk_browse(spark, sf001, tier="Medium")
+    assert_same_rows(medium, sf001, scoring.RISK_ITEMS_SQL + """
+        SELECT *, (SELECT count(*) FROM items WHERE return_risk = 'Medium')::BIGINT AS matches
+        FROM items WHERE return_risk = 'Medium' ORDER BY score_id LIMIT 200""", ordered=True)
+    with pytest.raises(ValueError):
+        scoring.prediction_explorer(spark, sf001, mode="Sometimes")
