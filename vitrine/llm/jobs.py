@@ -1,12 +1,20 @@
-"""Corpus jobs over a folder of tables: each takes (session, folder) and returns a DataFrame."""
+"""Corpus jobs over a folder of tables: each takes (session, folder) and returns a DataFrame.
+
+Jobs that tokenise read vocabulary files from ``tokenizers``, by default the
+folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import lines, quality, shards
+from vitrine.llm import lines, packing, quality, secrets, shards
 from vitrine.sources.tables import read_table
 
+END_OF_DOCUMENT = 2
+
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measures and whether it is kept, by its own and its host's quality."""
@@ -17,12 +25,29 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped from every document because ten or more documents share them."""
-    cleaned = lines.drop_common_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+    cleaned = lines.drop_common_lines(read_table(spark, root, "documents", "doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard out of 24 with nearly equal bytes, and its place there."""
-    placed = shards.assign_shards(read_table(spark, root, "documents"), shards=24)
+    placed = shards.assign_shards(read_table(spark, root, "documents", "doc_id", "text"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts by kind and where they are."""
+    found = read_table(spark, root, "documents").select("doc_id", secrets.find_secrets("text").alias("found"))
+    base = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("found")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1,024 tokens."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.token_pieces(read_table(spark, root, "documents", "doc_id", "text"), ranks, END_OF_DOCUMENT)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
