@@ -7,10 +7,11 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import lines, packing, quality, secrets, shards
+from vitrine.llm import lines, packing, quality, secrets, shards, topk, warc
 from vitrine.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -51,3 +52,20 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.token_pieces(read_table(spark, root, "documents", "doc_id", "text"), ranks, END_OF_DOCUMENT)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page into web archives, read them back and list the records."""
+    pages = warc.with_revisits(read_table(spark, root, "pages"))
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return warc.read_archives(warc.write_archives(pages, now)).selectExpr(
+        "try_cast(substring_index(record_id, ':', -1) AS bigint) AS page_id",
+        "payload_bytes", "payload_digest", "record_type",
+        "try_cast(substring_index(refers_to, ':', -1) AS bigint) AS refers_to")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = read_table(spark, root, "embeddings")
+    found = topk.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
