@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import lines, packing, quality, secrets, shards, topk, warc
+from vitrine.llm import lines, near_copies, packing, quality, secrets, shards, topk, warc
 from vitrine.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -64,6 +64,11 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
         "try_cast(substring_index(refers_to, ':', -1) AS bigint) AS refers_to")
 
 
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies, named by its smallest doc_id."""
+    return near_copies.near_copy_groups(read_table(spark, root, "documents", "doc_id", "text"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = read_table(spark, root, "embeddings")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 MIN_DOCUMENTS = 10
 MIN_KEY_CHARS = 1
+_SALTS = 32
 _WHITE = " \t\n\x0b\x0c\r"
 
 
@@ -44,9 +45,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     lines = (texts.select("id", F.xxhash64("text").alias("version"), F.posexplode(line_keys(F.col("text"))))
              .withColumnRenamed("col", "key").where("key IS NOT NULL"))
+    # A line that a third of all documents share is spread over many tasks by a salt.
     common = (lines.select("id", "key").distinct().groupBy("key").count()
-              .where(F.col("count") >= min_documents).select("key"))
-    dropped = (lines.join(common, "key").groupBy("id", "version")
+              .where(F.col("count") >= min_documents)
+              .select("key", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).cast("long").alias("salt")))
+    salt = F.pmod(F.xxhash64("id", "version"), F.lit(_SALTS))
+    dropped = (lines.withColumn("salt", salt).join(common, ["key", "salt"]).groupBy("id", "version")
                .agg(F.collect_set("pos").alias("gone")))
 
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
