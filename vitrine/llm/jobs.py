@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import lines, near_copies, packing, quality, secrets, shards, topk, warc
+from vitrine.llm import html_text, lines, near_copies, packing, quality, secrets, shards, topk, warc
 from vitrine.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -74,3 +74,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings")
     found = topk.top_products(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
