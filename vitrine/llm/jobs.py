@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vitrine.llm import html_text, lines, near_copies, packing, quality, secrets, shards, topk, warc
+from vitrine.llm import html_text, lines, near_copies, packing, pieces, quality, secrets, shards, topk, warc
 from vitrine.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
@@ -50,8 +50,17 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's pieces and their places in sequences of 1,024 tokens."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(read_table(spark, root, "documents", "doc_id", "text"), ranks, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    cut = packing.token_pieces(read_table(spark, root, "documents", "doc_id", "text"), ranks, END_OF_DOCUMENT)
+    return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as piece ids, and the text that they decode to."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = read_table(spark, root, "documents").select(
+        "doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          pieces.decode_pieces(F.col("ids"), model).alias("decoded"))
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
