@@ -181,3 +181,18 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     return grouped.join(smallest, "group", "left").select(
         F.col("doc_id").alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.coalesce("smallest", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    All columns stay. Rows that repeat both id and text are one document; two
+    texts with the same id are two. Documents without words all stay.
+    """
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"))
+    found = near_copy_groups(docs.select(key.alias("key"), text_column), "key", text_column, min_percent)
+    kept = found.where(F.col("key") == F.col("component_id")).select("key.*").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    same = F.col("key.id").eqNullSafe(F.col("id")) & (F.col("key.version") == F.col("version"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["key"]).select("row.*")

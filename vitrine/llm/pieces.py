@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"                         # stands for a space in pieces
 # Words are remembered up to this many characters in all, then from anew.
-_REMEMBERED_CHARS = 4_000_000
+_REMEMBERED_CHARS = 6_000_000
 # A run of letters, of digits or of other characters, with the blanks before it.
 _RUN = regex.compile(rf"{BLANK}*(?:\p{{L}}+|\p{{Nd}}+|[^\p{{L}}\p{{Nd}}{BLANK}]+)|{BLANK}+")
 
@@ -44,7 +44,7 @@ class PieceTransducer:
         self.longest = max(map(len, self.pieces))
         # Pieces that merging makes from their own text; others are never written.
         self.written = {piece for piece in self.pieces if self._merged(piece) == [piece]}
-        self.adjacent = lru_cache(1 << 20)(self._adjacent)
+        self.adjacent = lru_cache(1 << 19)(self._adjacent)
         self.words: dict[str, bytes] = {}                      # of words behind a blank
         self.known_runs: dict[str, bytes] = {}
         self.remembered = 0
