@@ -48,7 +48,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     # A line that a third of all documents share is spread over many tasks by a salt.
     common = (lines.select("id", "key").distinct().groupBy("key").count()
               .where(F.col("count") >= min_documents)
-              .select("key", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).cast("long").alias("salt")))
+              .select("key", F.explode(F.expr(f"sequence(0L, {_SALTS - 1}L)")).alias("salt")))
     salt = F.pmod(F.xxhash64("id", "version"), F.lit(_SALTS))
     dropped = (lines.withColumn("salt", salt).join(common, ["key", "salt"]).groupBy("id", "version")
                .agg(F.collect_set("pos").alias("gone")))

@@ -24,6 +24,8 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 # A host is turned down if its shrunk failure rate is above this.
 MAX_HOST_FAILURES = 0.5
+# The prior weighs at least as much as so many documents, however much hosts differ.
+MIN_PRIOR_DOCUMENTS = 5.0
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -111,8 +113,9 @@ def host_verdicts(hosts: DataFrame, max_failures: float = MAX_HOST_FAILURES) ->
     mean = (F.col("bad") + 0.5) / (F.col("all") + 1)
     chance = mean * (1 - mean)
     beyond = F.greatest(F.col("spread") - chance * F.col("per_n"), F.lit(0.0))
-    strength = F.when(beyond > 0, F.greatest(chance / beyond - 1, F.lit(1.0)))
-    prior = prior.select(mean.alias("mean"), F.least(F.coalesce(strength, "mean_n"), "mean_n").alias("strength"))
+    strength = F.when(beyond > 0, chance / beyond - 1)
+    strength = F.greatest(F.least(F.coalesce(strength, "mean_n"), "mean_n"), F.lit(MIN_PRIOR_DOCUMENTS))
+    prior = prior.select(mean.alias("mean"), strength.alias("strength"))
     mean, strength = prior.first()
     if mean is None:
         mean = strength = 0.0

@@ -22,14 +22,18 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 _BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 
-def has_checksum(token: str) -> bool:
-    """Whether a token's last six characters are the base-62 CRC-32 of those after its prefix."""
-    body, want = token[token.index("_") + 1:-6], token[-6:]
+def checksum(body: str) -> str:
+    """The CRC-32 of a token's body, as six digits to the base 62."""
     rest, digits = zlib.crc32(body.encode()), ""
     while rest:
         rest, digit = divmod(rest, 62)
         digits = _BASE62[digit] + digits
-    return digits.rjust(6, "0") == want
+    return digits.rjust(6, "0")
+
+
+def has_checksum(token: str) -> bool:
+    """Whether a token ends with the checksum of what stands between it and the prefix."""
+    return checksum(token[token.index("_") + 1:-6]) == token[-6:]
 
 
 class Kind(NamedTuple):
