@@ -16,19 +16,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from vitrine.functions.dimensions import bounded_broadcast
 from vitrine.llm.components import connected_components
 from vitrine.llm.tables import stored
 from vitrine.llm.words import mix, text_slices, windows
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# Tokens found at least so often in a batch of documents are named last.
+# Tokens found at least so often in a batch of documents are named last, the most frequent at the end.
 COMMON_IN_BATCH, BATCH_DOCUMENTS = 4, 8192
 # Only the order of tokens depends on this list, never the result; it bounds what tasks receive.
-MAX_COMMON = 1 << 17
+MAX_COMMON = 1 << 18
 # Documents per token that are compared with all others of the token in the first pass;
 # later passes take ever more, until every pair is settled.
-FIRST_PIVOTS, MORE_PIVOTS = 2, 16
+FIRST_PIVOTS, MORE_PIVOTS = 2, 64
+# Ids of the sets that must be compared reach every task up to this many; beyond, sets are shuffled.
+MAX_SENT_IDS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -51,8 +54,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.unique(found[bounds[i]:bounds[i + 1]])
 
 
-def _common_tokens(docs: DataFrame) -> np.ndarray:
-    """Tokens that many documents share, sorted; at most ``MAX_COMMON``."""
+def _common_tokens(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that many documents share, sorted, and the order of magnitude of their counts."""
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
             tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -72,7 +75,10 @@ def _common_tokens(docs: DataFrame) -> np.ndarray:
     tasks = docs.count() // BATCH_DOCUMENTS + 1
     found = (docs.select("text").coalesce(tasks).mapInArrow(common, "token long, n long")
              .groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(MAX_COMMON))
-    return np.sort(np.array([r[0] for r in found.select("token").collect()], np.int64).view(np.uint64))
+    rows = np.array([tuple(r) for r in found.collect()], np.int64).reshape(-1, 2)
+    tokens = rows[:, 0].copy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], np.log2(rows[order, 1]).astype(np.int8)
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -80,7 +86,7 @@ def _set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64)]) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
-def _profile(common: np.ndarray, min_percent: int):
+def _profile(common: np.ndarray, magnitude: np.ndarray, min_percent: int):
     """A function giving a text's set id, set size and the rare tokens that it names."""
     kind = StructType([StructField("set_id", LongType()), StructField("n", LongType()),
                        StructField("named", ArrayType(LongType()))])
@@ -91,11 +97,11 @@ def _profile(common: np.ndarray, min_percent: int):
             ids, sizes, named = [], [], []
             for tokens in shingle_sets(texts):
                 n = len(tokens)
-                often = np.zeros(n, bool)
-                if len(common) and n:
+                order = tokens
+                if len(common):
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                    often = common[at] == tokens
-                order = np.concatenate([tokens[~often], tokens[often]])
+                    often = np.where(common[at] == tokens, magnitude[at], 0)
+                    order = tokens[np.argsort(often, kind="stable")]
                 needed = -(-min_percent * n // 100)
                 ids.append(_set_id(tokens))
                 sizes.append(n)
@@ -119,9 +125,15 @@ def short_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                                          ["set_id", "tokens"])
 
 
-def _alike(n: Column, m: Column, min_percent: int) -> Column:
-    """Whether sets of these sizes can overlap enough."""
-    return 100 * F.least(n, m) >= min_percent * F.greatest(n, m)
+def _alike(a: str, b: str, min_percent: int) -> Column:
+    """Whether two sets can overlap enough if the token that they share is their first common one.
+
+    Then neither shares what it names before. If this fails for the first common
+    token, it fails for all others too, so that no link is lost.
+    """
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    most = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
+    return (100 + min_percent) * most >= min_percent * (n + m)
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -134,18 +146,19 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     result.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    profile = _profile(_common_tokens(docs), min_percent)
+    profile = _profile(*_common_tokens(docs), min_percent)
     sets = docs.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*")
     named = stored(sets, "sets")
     members = named.select("doc_id", "set_id", "n")
 
     by_token = Window.partitionBy("token")
-    rows = (named.select("set_id", "n", F.explode("named").alias("token"))
+    rows = (named.select("set_id", "n", F.posexplode("named").alias("at", "token"))
             .withColumn("others", F.min("set_id").over(by_token) != F.max("set_id").over(by_token))
-            .where("others").select("token", "set_id", "n").distinct())
+            .where("others").select("token", "set_id", "n", "at").distinct())
     matrix = stored(rows.withColumn("place", F.row_number().over(by_token.orderBy("set_id"))), "token-groups")
     wanted = matrix.select("set_id").distinct()
-    tokens = docs.select(short_sets("text").alias("s")).select("s.*").join(wanted, "set_id", "left_semi")
+    tokens = docs.select(short_sets("text").alias("s")).select("s.*").join(
+        bounded_broadcast(wanted, MAX_SENT_IDS), "set_id", "left_semi")
     tokens = stored(tokens.groupBy("set_id").agg(F.first("tokens").alias("tokens")), "set-tokens")
 
     groups = stored(wanted.select("set_id", F.col("set_id").alias("group")), "groups")
@@ -160,7 +173,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         pivots = live.where((F.col("place") > done) & (F.col("place") <= upto)).alias("a")
         pairs = (pivots.join(live.alias("b"), "token")
                  .where("b.place > a.place AND a.group != b.group")
-                 .where(_alike(F.col("a.n"), F.col("b.n"), min_percent))
+                 .where(_alike("a", "b", min_percent))
                  .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"),
                          F.col("a.n").alias("n"), F.col("b.n").alias("m")).distinct())
         one = tokens.select(F.col("set_id").alias("a"), F.col("tokens").alias("ta"))
