@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from vitrine.llm.tables import stored
 
@@ -52,7 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, text_column: str
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.arrow_udf(ArrayType(BinaryType()))
+    @F.arrow_udf(ArrayType(StructType([StructField("start", LongType()), StructField("ids", BinaryType())])))
     def pieces(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = byte_encoder(tokenizer)
         for batch in texts:
@@ -60,16 +60,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, text_column: str
             for text in batch:
                 ids = np.array(encoder.encode_to_numpy(text.as_py() or ""), "<u4").tobytes() + end
                 first = (len(ids) // 4 - 1) % limit + 1
-                out.append([ids[:4 * first], *(ids[k:k + 4 * limit] for k in range(4 * first, len(ids), 4 * limit))])
-            yield pa.array(out, pa.list_(pa.binary()))
+                cuts = [0, *range(first, len(ids) // 4 + 1, limit)]
+                out.append([{"start": a, "ids": ids[4 * a:4 * b]} for a, b in zip(cuts, cuts[1:])])
+            yield pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())])))
 
     kept = [c for c in docs.columns if c not in (text_column, "piece", "start", "length", "ids")]
-    cut = docs.select(*[F.col(f"`{c}`") for c in kept], pieces(F.col(f"`{text_column}`")).alias("cut"))
-    first = F.octet_length(F.get("cut", F.lit(0))) / 4
-    start = F.when(F.col("piece") > 0, F.col("first") + (F.col("piece") - 1) * limit).otherwise(0)
-    return (cut.select(*[F.col(f"`{c}`") for c in kept], first.alias("first"), F.posexplode("cut").alias("piece", "ids"))
-            .select(*[F.col(f"`{c}`") for c in kept], "piece", start.cast("long").alias("start"),
-                    (F.octet_length("ids") / 4).cast("long").alias("length"), "ids"))
+    cut = docs.select(*[F.col(f"`{c}`") for c in kept], F.posexplode(pieces(F.col(f"`{text_column}`"))).alias("piece", "cut"))
+    return cut.select(*[F.col(f"`{c}`") for c in kept], "piece", "cut.start",
+                      (F.octet_length("cut.ids") / 4).cast("long").alias("length"), "cut.ids")
 
 
 class _Lengths:
