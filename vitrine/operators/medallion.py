@@ -138,19 +138,19 @@ def judgment_time(text: Column) -> Column:
 
 
 def merge_priority(judged_at: Column, source_file: Column, score: Column,
-                   existing: Column) -> Column:
+                   written_at: Column) -> Column:
     """Sort key of a candidate silver row: larger wins.
 
     Latest judgment time (unreadable earliest), then greatest source file, then
-    greatest score (null lowest, NaN highest), then the row already in silver,
-    so re-applying a file keeps the stored row.
+    greatest score (null lowest, NaN highest), then the row written first, so
+    that re-applying a file keeps the stored row.
     """
     return F.struct(
         F.coalesce(judged_at, F.lit(dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp")),
         F.coalesce(source_file, F.lit("")),
         F.when(score.isNull(), F.lit(0)).otherwise(F.lit(1)),
         F.coalesce(score, F.lit(0.0)),
-        existing.cast("int"),
+        -F.unix_micros(written_at),
     )
 
 

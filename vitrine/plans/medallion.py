@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vitrine.operators import medallion as ops
@@ -198,42 +197,44 @@ FROM values
 
 # ---------------------------------------------------------------- incremental silver
 
-# Silver kept for merging is partitioned by a hash bucket of item_id, so a merge
-# rewrites only the buckets its new rows touch.
-MERGE_BUCKETS = 64
 SILVER_COLUMNS = ["item_id", "category", "confidence_score", "image_url", "confidence_tier",
                   "processed_at"]
+_LOG_COLUMNS = [*SILVER_COLUMNS, "judged_at", "source_file"]
+
+
+def read_merged_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The latest judgment of each item in a silver change log.
+
+    The row with the latest judgment time counts, then the greatest source file,
+    then the greatest score; on a full tie the one written first.
+    """
+    return _latest(spark.read.parquet(silver_path)).select(*SILVER_COLUMNS)
+
+
+def _latest(log: DataFrame) -> DataFrame:
+    return ops.latest_per_item(log.select(*_LOG_COLUMNS).withColumn("_priority", ops.merge_priority(
+        F.col("judged_at"), F.col("source_file"), F.col("confidence_score"), F.col("processed_at"))))
 
 
 def merge_feed_into_silver(spark: SparkSession, new_rows: DataFrame, silver_path: str,
-                           buckets: int = MERGE_BUCKETS,
                            processed_at: dt.datetime | None = None) -> DataFrame:
     """Upsert newly arrived feed rows into silver: one row per item, its latest judgment.
 
-    New rows are cleaned and filtered as in the silver refresh. Per item the
-    kept row has the latest judgment time, then the greatest source file, then
-    the greatest score; on a full tie the stored row stays, so re-applying a
-    file changes nothing. Only the buckets holding new items are read and
-    rewritten (dynamic partition overwrite); the merged rows are checkpointed
-    first so the rewrite never reads the folder it replaces.
+    New rows are cleaned and filtered as in the silver refresh and appended to the
+    change log at ``silver_path``; what is stored is never rewritten. Of the new
+    rows only each item's latest is kept. Applying a file again leaves the result
+    as it is. ``compact_silver`` shortens a log that has grown long.
     """
-    run_at = processed_at or _now()
-    cleaned = (ops.clean_feed(new_rows, run_at, keep=("last_judgment_at", "source_file"))
-               .withColumn("judged_at", ops.judgment_time(F.col("last_judgment_at")))
-               .drop("last_judgment_at"))
-    bucket = F.pmod(F.xxhash64("item_id"), F.lit(buckets)).cast("int")
-    incoming = cleaned.withColumn("bucket", bucket).withColumn("_existing", F.lit(False))
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    candidates = incoming
-    try:
-        stored = spark.read.parquet(silver_path).where(F.col("bucket").isin(touched))
-        candidates = incoming.unionByName(stored.withColumn("_existing", F.lit(True)))
-    except AnalysisException:
-        pass
-    keyed = candidates.withColumn("_priority", ops.merge_priority(
-        F.col("judged_at"), F.col("source_file"), F.col("confidence_score"), F.col("_existing")))
-    merged = ops.latest_per_item(keyed.drop("_existing")).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(silver_path))
-    return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
+    cleaned = ops.clean_feed(new_rows, processed_at or _now(), keep=("last_judgment_at", "source_file"))
+    changes = cleaned.withColumn("judged_at", ops.judgment_time(F.col("last_judgment_at")))
+    _latest(changes).write.mode("append").parquet(silver_path)
+    return read_merged_silver(spark, silver_path)
+
 
+def compact_silver(spark: SparkSession, silver_path: str, compacted_path: str) -> DataFrame:
+    """Write the latest row of each item as a new, shorter change log at ``compacted_path``.
+
+    Later merges go to the new log. The old one stays until its owner removes it.
+    """
+    _latest(spark.read.parquet(silver_path)).write.mode("errorifexists").parquet(compacted_path)
+    return read_merged_silver(spark, compacted_path)
