@@ -56,13 +56,16 @@ def risk_error_rate(items: DataFrame) -> DataFrame:
 
 
 def risk_lift(rates: DataFrame) -> DataFrame:
-    """High-risk error rate over max(low-risk error rate, 1), from risk_error_rate rows."""
+    """High-risk error rate over max(low-risk error rate, 1), from risk_error_rate rows.
+
+    The lift is null when the High or the Low tier has no labelled rows.
+    """
     pick = rates.agg(
         F.max(F.when(F.col("return_risk") == "High", F.col("error_rate"))).alias("high_error_rate"),
         F.max(F.when(F.col("return_risk") == "Low", F.col("error_rate"))).alias("low_error_rate"))
-    return pick.select("high_error_rate", "low_error_rate",
-                       (F.col("high_error_rate") / F.greatest(F.col("low_error_rate"), F.lit(1.0)))
-                       .alias("lift"))
+    lift = F.when(F.col("low_error_rate").isNotNull(),
+                  F.col("high_error_rate") / F.greatest(F.col("low_error_rate"), F.lit(1.0)))
+    return pick.select("high_error_rate", "low_error_rate", lift.alias("lift"))
 
 
 def risk_impact(items: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int,
 
     Bin = floor((x − lo) / w), the maximum in the last bin, everything in bin 0
     when min = max. Every bin of a group with rows is present (n = 0 when
-    empty). With ``group_col`` the per-group range is a small aggregate (one
+    empty); without values there are no rows. With ``group_col`` the per-group range is a small aggregate (one
     row per group) joined back; without it the range is an uncorrelated scalar
     subquery.
     """
@@ -100,12 +103,12 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int,
     keys = [group_col] if group_col else []
     stats = present.groupBy(*keys).agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
     if group_col:
-        with_range = present.join(F.broadcast(stats), group_col)
+        with_range = present.join(stats, group_col)
         bounds = stats
     else:
         rng = stats.select(F.struct("lo", "hi")).scalar()
         with_range = present.select(x, rng.getField("lo").alias("lo"), rng.getField("hi").alias("hi"))
-        bounds = stats
+        bounds = stats.where(F.col("lo").isNotNull())
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
     bin_of = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((x - F.col("lo")) / w), F.lit(bins - 1))).cast("int")

@@ -304,8 +304,8 @@ RISK_LIFT_SQL = f"""
 WITH rates AS ({RISK_ERROR_RATE_SQL})
 SELECT max(error_rate) FILTER (WHERE return_risk = 'High') AS high_error_rate,
        max(error_rate) FILTER (WHERE return_risk = 'Low') AS low_error_rate,
-       (max(error_rate) FILTER (WHERE return_risk = 'High'))
-         / greatest(max(error_rate) FILTER (WHERE return_risk = 'Low'), 1.0) AS lift
+       CASE WHEN low_error_rate IS NOT NULL
+            THEN high_error_rate / greatest(low_error_rate, 1.0) END AS lift
 FROM rates
 """
 
