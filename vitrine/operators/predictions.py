@@ -12,10 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from vitrine.functions.dimensions import bounded_broadcast
 from vitrine.functions.vectors import top_position, top_value
 
-# A confusion matrix or pivot wider than this many labels is refused.
-MAX_LABELS = 10_000
-
-
 def class_dimension(classes: DataFrame) -> DataFrame:
     """(predicted_class_id, predicted_label), broadcast when small."""
     return bounded_broadcast(classes.select(F.col("class_id").alias("predicted_class_id"),
@@ -23,11 +19,8 @@ def class_dimension(classes: DataFrame) -> DataFrame:
 
 
 def class_names_in_order(classes: DataFrame) -> list[str]:
-    """Class names in class_id order (a small, size-checked list)."""
-    rows = classes.orderBy("class_id").select("class_name").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError("too many classes")
-    return [r[0] for r in rows]
+    """Class names in class_id order, one column each in wide results."""
+    return [r[0] for r in classes.orderBy("class_id").select("class_name").collect()]
 
 
 def correct_flag(predicted: Column, true: Column) -> Column:
