@@ -2,36 +2,52 @@
 
 Spark's image source decodes the files (PNG, JPEG, ...) on the executors. Grey
 images carry one byte per pixel; colour images (stored B, G, R[, A]) are turned
-into grey with the ITU-R 601 luma weights. Undecodable files are dropped.
+into grey with the ITU-R 601 luma weights. Files that cannot be decoded are
+listed by ``undecodable_images``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def grey_pixels(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Grey values of decoded images, row by row, given their bytes and number of channels."""
+    for data, channels in batches:
+        out = []
+        for raw, n in zip(data, channels):
+            values = np.frombuffer(raw, np.uint8).reshape(-1, n)
+            out.append(values[:, 0] if n == 1 else np.floor(
+                values[:, :3] @ np.array([0.114, 0.587, 0.299]) + 0.5).astype(int))
+        yield pd.Series(out)
+
 
+def _file_name(path: Column) -> Column:
+    return F.url_decode(F.regexp_replace(F.regexp_extract(path, r"([^/]+)$", 1), r"\+", "%2B"))
 
-def _byte_at(data: Column, index: Column) -> Column:
-    """The unsigned value of byte ``index`` (0-based) of a binary column."""
-    return F.conv(F.hex(F.substring(data, index + 1, 1)), 16, 10).cast("int")
+
+def _images(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("image").option("dropInvalid", "false").load(folder).select("image.*")
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per image file: item_id (file name without extension), size and pixels."""
-    raw = (spark.read.format("image").option("dropInvalid", "true").load(folder)
-           .select(F.col("image.origin").alias("origin"), F.col("image.height").alias("height"),
-                   F.col("image.width").alias("width"), F.col("image.nChannels").alias("channels"),
-                   F.col("image.data").alias("data")))
-    n = F.col("height") * F.col("width")
-    c = F.col("channels")
-
-    def grey(i: Column) -> Column:
-        base = i * c
-        luma = (F.lit(0.114) * _byte_at(F.col("data"), base)
-                + F.lit(0.587) * _byte_at(F.col("data"), base + 1)
-                + F.lit(0.299) * _byte_at(F.col("data"), base + 2))
-        return F.when(c == 1, _byte_at(F.col("data"), i)).otherwise(F.round(luma).cast("int"))
-
-    pixels = F.transform(F.sequence(F.lit(0), n - 1), grey)
-    name = F.regexp_extract(F.col("origin"), r"([^/]+)\.[A-Za-z0-9]+$", 1)
-    return raw.select(name.cast("long").alias("item_id"), "height", "width",
-                      F.lit(1).alias("channels"), pixels.alias("pixels"))
+    """One row per decodable file: item_id, size and grey pixels.
+
+    ``item_id`` is the file name without its extension where that is a number,
+    otherwise null; ``filename`` is the whole name.
+    """
+    found = _images(spark, folder).where("height > 0").withColumn("filename", _file_name(F.col("origin")))
+    item_id = F.regexp_replace("filename", r"\.[A-Za-z0-9]+$", "").try_cast("long")
+    return found.select(item_id.alias("item_id"), "height", "width", F.lit(1).alias("channels"),
+                        grey_pixels("data", "nChannels").alias("pixels"), "filename")
+
+
+def undecodable_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the files that ``read_image_folder`` leaves out."""
+    return _images(spark, folder).where("height <= 0").select(_file_name(F.col("origin")).alias("filename"))
