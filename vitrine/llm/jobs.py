@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vitrine.llm import html_text, lines, near_copies, packing, pieces, quality, secrets, shards, topk, warc
 from vitrine.sources.tables import read_table
@@ -39,11 +39,13 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts by kind and where they are."""
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
     found = read_table(spark, root, "documents").select("doc_id", secrets.find_secrets("text").alias("found"))
-    base = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+    base = ("assign", "access", "hex")
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_list(of_kinds(*base)), 256).alias("base_sha256"),
                         secrets.span_list(F.col("found")).alias("spans"))
 
 
