@@ -20,7 +20,8 @@ MEDIUM_RISK_FLOOR = 0.50
 ACCEPTED_FLOOR = 0.75
 LOW_CONFIDENCE_FLOOR = 0.50
 
-# Fixed display order of the return-risk tiers.
+# Fixed display order of the confidence tiers and of the return-risk tiers.
+CONFIDENCE_ORDER = ("high", "medium", "low")
 RISK_ORDER = ("High", "Medium", "Low")
 
 

@@ -10,8 +10,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import StringType
 
 from vitrine.functions.rounding import mean_half_up, percent_half_up
 from vitrine.functions.tiers import confidence_tier
@@ -166,3 +169,44 @@ def latest_per_item(candidates: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != "item_id"]),
                           F.col("_priority")).alias("_row")))
     return best.select("item_id", *[F.col(f"_row.{c}").alias(c) for c in cols if c != "item_id"])
+
+
+def category_drift(silver: DataFrame) -> DataFrame:
+    """Share of each category per feed week against the week before that has rows.
+
+    ``silver`` carries ``source_file``; its folder date is the week. A category
+    that vanishes shows once with n = 0. ``drift`` is half the sum of the absolute
+    changes of a week's shares. The first week has nothing to compare with.
+    """
+    folder = F.regexp_extract("source_file", r"feed_drop/(\d{4}-\d{2}-\d{2})/", 1)
+    counts = (silver.withColumn("week_date", folder.try_cast("date")).where("week_date IS NOT NULL")
+              .groupBy("week_date", "category").agg(F.count(F.lit(1)).alias("n")))
+    # One row per week: small enough for an order over all of them.
+    by_week = Window.orderBy("week_date")
+    weeks = (counts.groupBy("week_date").agg(F.sum("n").alias("total"))
+             .withColumn("next_week", F.lead("week_date").over(by_week))
+             .withColumn("prev_total", F.lag("total").over(by_week)))
+    carried = (counts.join(weeks, "week_date").where("next_week IS NOT NULL")
+               .select(F.col("next_week").alias("week_date"), "category", F.lit(0).cast("long").alias("n"),
+                       F.col("n").alias("before")))
+    both = (counts.withColumn("before", F.lit(0).cast("long")).unionByName(carried)
+            .groupBy("week_date", "category").agg(F.sum("n").alias("n"), F.sum("before").alias("before")))
+    shares = both.join(weeks, "week_date").select(
+        "week_date", "category", "n", (F.col("n") / F.col("total")).alias("share"),
+        (F.col("before") / F.col("prev_total")).alias("prev_share"))
+    change = F.col("share") - F.col("prev_share")
+    return shares.withColumn("share_change", change).withColumn(
+        "drift", F.sum(F.abs("share_change")).over(Window.partitionBy("week_date")) / 2)
+
+
+@F.pandas_udf(StringType())
+def one_spelling(text: pd.Series) -> pd.Series:
+    """Composed Unicode form with single blanks and none at either end."""
+    return text.map(lambda t: None if t is None else " ".join(unicodedata.normalize("NFC", t).split()))
+
+
+def category_spellings(silver: DataFrame) -> DataFrame:
+    """Each category with the spelling that it shares with others that look the same, and the rows of both."""
+    counts = silver.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    named = counts.select("category", one_spelling("category").alias("canonical_category"), "n")
+    return named.withColumn("canonical_n", F.sum("n").over(Window.partitionBy("canonical_category")))

@@ -132,3 +132,25 @@ def arrival_delay(scans: DataFrame, late_after_seconds: int = 86_400) -> DataFra
     return (per.withColumn("late_share", (F.col("late_scans") / F.col("scans")).cast("double"))
             .select("scan_date", "scans", "late_scans", "late_share", "mean_delay_s", "max_delay_s")
             .orderBy("scan_date"))
+
+
+def run_outliers(runs: DataFrame, k: float = 3.0) -> DataFrame:
+    """Runs whose accuracy or mean scan time lies far from the other runs of their week.
+
+    Far is more than ``k`` times the median absolute deviation from the week's
+    median. ``runs`` comes from ``scan_batch_kpis``; a run belongs to the Monday of
+    its first scan.
+    """
+    measures = {"accuracy": "accuracy", "avg_scan_ms": "scan_ms"}
+    weekly = runs.withColumn("week_date", utc_week_monday(F.col("first_scan_at")))
+    medians = weekly.groupBy("week_date").agg(*[F.median(m).alias(f"{n}_median") for m, n in measures.items()])
+    weekly = weekly.join(medians, "week_date")
+    away = {m: F.abs(F.col(m) - F.col(f"{n}_median")) for m, n in measures.items()}
+    spreads = weekly.groupBy("week_date").agg(*[F.median(away[m]).alias(f"{n}_mad") for m, n in measures.items()])
+    found = weekly.join(spreads, "week_date")
+    for m, n in measures.items():
+        far = away[m] > k * F.col(f"{n}_mad") + 1e-9
+        found = found.withColumn(f"{n}_outlier", F.coalesce(far, F.lit(False)))
+    return found.where("accuracy_outlier OR scan_ms_outlier").select(
+        "scan_batch_id", "week_date", "items", "accuracy", "accuracy_median", "accuracy_mad", "accuracy_outlier",
+        "avg_scan_ms", "scan_ms_median", "scan_ms_mad", "scan_ms_outlier")

@@ -238,3 +238,38 @@ def compact_silver(spark: SparkSession, silver_path: str, compacted_path: str) -
     """
     _latest(spark.read.parquet(silver_path)).write.mode("errorifexists").parquet(compacted_path)
     return read_merged_silver(spark, compacted_path)
+
+
+# ---------------------------------------------------------------- labelling drift
+
+def feed_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly category shares of the feed against the week before, to catch labelling drift."""
+    return ops.category_drift(ops.clean_feed(read_bronze_rows(spark, root), _now(), keep=("source_file",)))
+
+
+FEED_CATEGORY_DRIFT_SQL = """
+WITH counts AS (
+  SELECT try_cast(regexp_extract(source_file, 'feed_drop/(\\d{4}-\\d{2}-\\d{2})/', 1) AS DATE) AS week_date,
+         lower(trim(category, ' ')) AS category, count(*) AS n
+  FROM feed_rows WHERE image_url IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+weeks AS (
+  SELECT week_date, sum(n) AS total, lag(week_date) OVER (ORDER BY week_date) AS prev_week
+  FROM counts WHERE week_date IS NOT NULL GROUP BY week_date),
+present AS (
+  SELECT DISTINCT w.week_date, c.category
+  FROM weeks w JOIN counts c ON c.week_date IN (w.week_date, w.prev_week)),
+shares AS (
+  SELECT p.week_date, p.category, coalesce(c.n, 0)::BIGINT AS n, coalesce(c.n, 0) / w.total AS share,
+         CASE WHEN w.prev_week IS NOT NULL THEN coalesce(b.n, 0) / v.total END AS prev_share
+  FROM present p JOIN weeks w USING (week_date) LEFT JOIN weeks v ON v.week_date = w.prev_week
+  LEFT JOIN counts c ON c.week_date = p.week_date AND c.category = p.category
+  LEFT JOIN counts b ON b.week_date = w.prev_week AND b.category = p.category)
+SELECT *, share - prev_share AS share_change,
+       sum(abs(share - prev_share)) OVER (PARTITION BY week_date) / 2 AS drift
+FROM shares
+"""
+
+
+def category_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Feed categories that differ only in invisible ways, mapped to one spelling."""
+    return ops.category_spellings(silver_rows(spark, root))

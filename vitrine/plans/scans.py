@@ -269,3 +269,27 @@ SELECT scan_date, count(*)::BIGINT AS scans,
        avg(delay_s)::DOUBLE AS mean_delay_s, max(delay_s)::DOUBLE AS max_delay_s
 FROM d GROUP BY scan_date ORDER BY scan_date
 """
+
+
+def scan_run_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Scanner runs far from their week's other runs, to spot failing scanners."""
+    return ops.run_outliers(scan_batch_kpis(spark, root))
+
+
+SCAN_RUN_OUTLIERS_SQL = f"""
+WITH runs AS (SELECT *, date_trunc('week', first_scan_at)::DATE AS week_date FROM ({SCAN_BATCH_KPIS_SQL})),
+medians AS (
+  SELECT *, median(accuracy) OVER w AS accuracy_median, median(avg_scan_ms) OVER w AS scan_ms_median
+  FROM runs WINDOW w AS (PARTITION BY week_date)),
+spreads AS (
+  SELECT *, median(abs(accuracy - accuracy_median)) OVER w AS accuracy_mad,
+         median(abs(avg_scan_ms - scan_ms_median)) OVER w AS scan_ms_mad
+  FROM medians WINDOW w AS (PARTITION BY week_date)),
+judged AS (
+  SELECT *, coalesce(abs(accuracy - accuracy_median) > 3 * accuracy_mad + 1e-9, false) AS accuracy_outlier,
+         coalesce(abs(avg_scan_ms - scan_ms_median) > 3 * scan_ms_mad + 1e-9, false) AS scan_ms_outlier
+  FROM spreads)
+SELECT scan_batch_id, week_date, items, accuracy, accuracy_median, accuracy_mad, accuracy_outlier,
+       avg_scan_ms, scan_ms_median, scan_ms_mad, scan_ms_outlier
+FROM judged WHERE accuracy_outlier OR scan_ms_outlier
+"""
