@@ -52,7 +52,9 @@ def scan_batch_append(spark: SparkSession, root: str, n: int = 20, seed: int = 4
     warehouse = scan_log or Warehouse(spark, run_folder(spark, "scanner"))
     warehouse.append("scan_log", run)
     export_csv(run.orderBy("item_no"), f"{warehouse.root}/exports/scan_{batch_id}")
-    result = warehouse.read("scan_log").where(F.col("scan_batch_id") == batch_id)
+    # Two runs of the same second share a batch id, but not their start.
+    result = warehouse.read("scan_log").where((F.col("scan_batch_id") == batch_id)
+                                              & (F.col("scanned_at") == F.lit(started).cast("timestamp")))
     drawn.unpersist()
     return result
 
