@@ -32,6 +32,7 @@ MAX_COMMON = 1 << 18
 FIRST_PIVOTS, MORE_PIVOTS = 2, 64
 # Ids of the sets that must be compared reach every task up to this many; beyond, sets are shuffled.
 MAX_SENT_IDS = 1_000_000
+_SALTS = 32
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -189,9 +190,13 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         done, upto = upto, upto * MORE_PIVOTS
 
     grouped = members.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    smallest = (grouped.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("size"))
-                .where("size > 1").drop("size"))
-    return grouped.join(smallest, "group", "left").select(
+    # A group may hold a third of all documents: a salt spreads it over many tasks.
+    salts = F.explode(F.expr(f"sequence(0L, {_SALTS - 1}L)")).alias("salt")
+    smallest = (grouped.where("n > 0").groupBy("group")
+                .agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("size"))
+                .where("size > 1").select("group", "smallest", salts))
+    grouped = grouped.withColumn("salt", F.pmod(F.xxhash64("doc_id", "set_id"), F.lit(_SALTS)))
+    return grouped.join(smallest, ["group", "salt"], "left").select(
         F.col("doc_id").alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.coalesce("smallest", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
