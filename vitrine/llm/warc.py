@@ -208,4 +208,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    return archives.select("path").repartition("path").mapInArrow(read, _RECORD_DDL)
+    # One task per archive; a partition count that is given is not merged into fewer.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, _RECORD_DDL)
