@@ -37,6 +37,7 @@ _OTHER_PARTS = re.compile(
     r"|widget)(?=$|[\s_-])", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
+_CONTAINERS = ("article", "main", "section", "div", "td")
 # Paths with at least this share of the best path's score hold content.
 CONTENT_SHARE = 0.2
 # The content lies in the innermost element with at least this share of the chosen text.
@@ -85,7 +86,8 @@ class _Blocks(HTMLParser):
         inside = bool(self.open) and self.open[-1][2]
         other = tag not in ("html", "body", "main", "article") and bool(named and _OTHER_PARTS.search(named))
         site_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
-        hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(_HIDDEN.search(values.get("style", "")))
+        hidden = ("hidden" in values or values.get("aria-hidden") == "true"
+                  or bool(_HIDDEN.search(values.get("style", ""))))
         self.open.append((tag, f"{tag}.{named}" if named else tag,
                           inside or tag in SKIPPED or other or site_header or hidden))
 
@@ -147,7 +149,7 @@ def main_text(html: str) -> str:
             for depth in range(len(path) + 1):
                 sizes[path[:depth]] += len(text)
     container = max((p for p, s in sizes.items() if s >= CONTAINER_SHARE * sizes[()]), key=len)
-    if container in chosen and container and container[-1].partition(".")[0] not in ("article", "main", "section", "div", "td"):
+    if container in chosen and container and container[-1].partition(".")[0] not in _CONTAINERS:
         container = container[:-1]                              # one paragraph is not a container
     return "\n\n".join(text for path, text in parser.blocks if path[:len(container)] == container)
 

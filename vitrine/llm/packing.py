@@ -65,7 +65,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, text_column: str
             yield pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())])))
 
     kept = [c for c in docs.columns if c not in (text_column, "piece", "start", "length", "ids")]
-    cut = docs.select(*[F.col(f"`{c}`") for c in kept], F.posexplode(pieces(F.col(f"`{text_column}`"))).alias("piece", "cut"))
+    cut = docs.select(*[F.col(f"`{c}`") for c in kept],
+                      F.posexplode(pieces(F.col(f"`{text_column}`"))).alias("piece", "cut"))
     return cut.select(*[F.col(f"`{c}`") for c in kept], "piece", "cut.start",
                       (F.octet_length("cut.ids") / 4).cast("long").alias("length"), "cut.ids")
 
