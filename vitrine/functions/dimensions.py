@@ -16,15 +16,3 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     """``broadcast(dim)`` if it holds at most ``max_rows`` rows, else ``dim`` unchanged."""
     rows = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if rows <= max_rows else dim
-
-
-def bounded_values(df: DataFrame, column: str, max_values: int) -> list:
-    """The sorted distinct values of a small column, refusing more than ``max_values``.
-
-    Used for pivot column lists, which Spark needs up front.
-    """
-    rows = (df.select(column).distinct().orderBy(column)
-            .limit(max_values + 1).collect())
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
-    return [r[0] for r in rows]

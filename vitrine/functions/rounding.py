@@ -3,7 +3,7 @@
 Percentages of counts are ratios of integers. Rounding the double quotient can
 land on the wrong side of a tie (x.xx5 is rarely a double), so these helpers
 round the exact rational value with integer arithmetic and only then turn the
-result into a double. They assume |numerator| * 100 * 10^decimals < 2^53.
+result into a double. They assume |numerator| * 200 * 10^decimals < 2^63.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, functions as F
 
 
 def _floor_div(a: Column, b: Column) -> Column:
-    """Floor of a / b for b > 0, exact below 2^53."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """Floor of a / b for a >= 0 and b > 0, by integer division."""
+    return F.call_function("div", a, b)
 
 
 def _scaled(num: Column, decimals: int) -> Column:

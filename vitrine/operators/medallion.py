@@ -80,11 +80,6 @@ def summarize_categories(silver: DataFrame, processed_at: dt.datetime | Column)
             .orderBy(F.col("total_items").desc(), F.col("category").asc()))
 
 
-# Reasons a raw feed row is quarantined, in the order they are checked.
-QUARANTINE_REASONS = ("null_image_url", "null_category", "null_confidence",
-                      "nan_confidence", "confidence_out_of_range")
-
-
 def quarantine_feed(bronze: DataFrame) -> DataFrame:
     """Rows failing a check, each once with its first failing reason."""
     conf = F.col("category_confidence")

@@ -28,9 +28,9 @@ def correct_flag(predicted: Column, true: Column) -> Column:
     return F.when(true.isNotNull(), predicted.eqNullSafe(true))
 
 
-def score_predictions(scores: DataFrame, classes: DataFrame) -> DataFrame:
-    """Scorings with predicted_class_id, predicted_label, p (top probability) and correct."""
-    top = scores.select("score_id", "item_id", "true_label",
+def score_predictions(scores: DataFrame, classes: DataFrame, *keep: str) -> DataFrame:
+    """Scorings with predicted_class_id, predicted_label, p (top probability), correct and columns to keep."""
+    top = scores.select("score_id", "item_id", "true_label", *keep,
                         top_position(F.col("probs")).alias("predicted_class_id"),
                         top_value(F.col("probs")).alias("p"))
     named = top.join(class_dimension(classes), "predicted_class_id", "left")
@@ -150,11 +150,12 @@ def label_choices(scores: DataFrame) -> DataFrame:
 
 
 
-def accuracy_by_model_version(scores: DataFrame, scored: DataFrame) -> DataFrame:
-    """Labelled scorings, correct and accuracy per model version, best first."""
-    versions = scores.select("score_id", "model_version")
-    per = (labelled(scored).join(versions, "score_id")
-           .groupBy("model_version")
+def accuracy_by_model_version(scored: DataFrame) -> DataFrame:
+    """Labelled scorings, correct and accuracy per model version, best first.
+
+    ``scored`` carries ``model_version``.
+    """
+    per = (labelled(scored).groupBy("model_version")
            .agg(F.count(F.lit(1)).alias("labelled"),
                 F.count(F.when(F.col("correct"), 1)).alias("correct"),
                 F.avg("p").alias("mean_confidence")))

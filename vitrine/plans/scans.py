@@ -13,6 +13,7 @@ from vitrine.operators import trends
 from vitrine.session import run_folder
 from vitrine.schemas import TREND_LOG_SCHEMA
 from vitrine.sinks.export import export_csv, read_csv_log
+from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.tables import read_table
 
 
@@ -172,8 +173,9 @@ TREND_LOG_SQL = TREND_SQL + "SELECT * FROM trend ORDER BY category, week_date"
 
 def demand_trend_run(spark: SparkSession, root: str) -> DataFrame:
     """Compute the trend log, export it as CSV and return its rows."""
-    log = trend(spark, root)
-    export_csv(log, f"{run_folder(spark, 'trend')}/trend_log")
+    folder = run_folder(spark, "trend")
+    log = Warehouse(spark, folder).replace("trend_log", trend(spark, root))
+    export_csv(log, f"{folder}/exports/trend_log")
     return log
 
 

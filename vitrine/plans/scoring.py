@@ -15,11 +15,11 @@ from vitrine.operators.reports import classification_report
 from vitrine.sources.tables import read_table
 
 
-def scored(spark: SparkSession, root: str) -> DataFrame:
-    """model_scores with the top class, its probability and correctness."""
-    scores = read_table(spark, root, "model_scores", "score_id", "item_id", "true_label", "probs")
+def scored(spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    """model_scores with the top class, its probability and correctness, and the columns to keep."""
+    scores = read_table(spark, root, "model_scores", "score_id", "item_id", "true_label", "probs", *keep)
     classes = read_table(spark, root, "class_names")
-    return pred.score_predictions(scores, classes)
+    return pred.score_predictions(scores, classes, *keep)
 
 
 # DuckDB: the scored view shared by the SQL below.
@@ -364,8 +364,7 @@ SELECT *, (SELECT count(*) FROM items)::BIGINT AS matches FROM items ORDER BY sc
 
 def model_version_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of each model version on its labelled scorings, to compare releases."""
-    scores = read_table(spark, root, "model_scores", "score_id", "model_version")
-    return pred.accuracy_by_model_version(scores, scored(spark, root))
+    return pred.accuracy_by_model_version(scored(spark, root, "model_version"))
 
 
 MODEL_VERSION_ACCURACY_SQL = SCORED_SQL + """

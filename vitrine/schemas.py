@@ -24,20 +24,6 @@ FEED_SCHEMA = _schema(
     ("image_url", StringType()), ("source_file", StringType()),
 )
 
-SILVER_SCHEMA = _schema(
-    ("item_id", LongType()), ("category", StringType()), ("confidence_score", DoubleType()),
-    ("image_url", StringType()), ("confidence_tier", StringType()),
-    ("processed_at", TimestampType()),
-)
-
-GOLD_SCHEMA = _schema(
-    ("category", StringType()), ("total_items", LongType()),
-    ("avg_confidence", DoubleType()), ("min_confidence", DoubleType()),
-    ("max_confidence", DoubleType()), ("high_confidence_count", LongType()),
-    ("medium_confidence_count", LongType()), ("low_confidence_count", LongType()),
-    ("high_confidence_pct", DoubleType()), ("gold_processed_at", TimestampType()),
-)
-
 TIER_PREDICTIONS_SCHEMA = _schema(
     ("item_id", LongType()), ("category", StringType()), ("confidence_score", DoubleType()),
     ("actual_tier", StringType()), ("predicted_tier", StringType()),
@@ -76,15 +62,3 @@ TREND_LOG_SCHEMA = _schema(
     ("week_date", DateType()), ("category", StringType()), ("count", LongType()),
     ("prev_count", DoubleType()), ("wow_change", DoubleType()),
 )
-
-# Return-risk log (CSV export).
-RISK_LOG_SCHEMA = _schema(
-    ("item_id", LongType()), ("score_id", LongType()), ("true_label", StringType()),
-    ("predicted_label", StringType()), ("confidence", DoubleType()),
-    ("correct", BooleanType()), ("return_risk", StringType()),
-)
-
-TAG_LOG_SCHEMA = _schema(
-    ("filename", StringType()), ("predicted_label", StringType()),
-    ("confidence", DoubleType()), ("tagged_at", TimestampType()),
-)

@@ -45,8 +45,3 @@ def read_csv_log(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV with every column as a string (no type inference)."""
     return spark.read.options(**_READ_OPTIONS).csv(path)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV inferring column types (one extra pass over the data)."""
-    return spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path)

@@ -20,12 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return df.select(*columns) if columns else df
 
 
-def read_named_table(spark: SparkSession, name: str, *columns: str) -> DataFrame:
-    """A table registered in the catalog, all or chosen columns."""
-    df = spark.read.table(name)
-    return df.select(*columns) if columns else df
-
-
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column names, types and comments of a catalogue table (name bound as an identifier)."""
     return spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name})

@@ -22,10 +22,6 @@ from vitrine.streaming.epochs import epoch_writer
 # Hour windows of scan figures and the event-time bound for late scans.
 KPI_WINDOW = "1 hour"
 LATE_BOUND = "14 days"
-# Re-sent copies repeat their original's received_at. When arrival times are
-# trustworthy, a watermark of this bound on received_at caps the de-duplication
-# state; by default the state keeps every scan_id so no scan can be dropped.
-RESEND_BOUND = "1 day"
 
 
 def _run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
