@@ -9,6 +9,7 @@ cost infinity, and the path of least cost is the model's own segmentation.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -44,6 +45,10 @@ class PieceTransducer:
         self.longest = max(map(len, self.pieces))
         # Pieces that merging makes from their own text; others are never written.
         self.written = {piece for piece in self.pieces if self._merged(piece) == [piece]}
+        # Length of the longest piece that begins with two given characters.
+        self.reach = defaultdict(int)
+        for piece in self.written:
+            self.reach[piece[:2]] = max(self.reach[piece[:2]], len(piece))
         self.adjacent = lru_cache(1 << 19)(self._adjacent)
         self.words: dict[str, bytes] = {}                      # of words behind a blank
         self.known_runs: dict[str, bytes] = {}
@@ -74,10 +79,11 @@ class PieceTransducer:
         tried = [self.longest]                                 # length of the next piece to try, at each state
         while ends[-1] < len(text):
             start = ends[-1]
-            for length in range(min(tried[-1], len(text) - start), 0, -1):
+            longest = min(tried[-1], self.reach.get(text[start:start + 2], 1), len(text) - start)
+            for length in range(longest, 0, -1):
                 piece = text[start:start + length]
-                if (length == 1 or piece in self.written) and (start, piece) not in entered \
-                        and (not path or self.adjacent(path[-1], piece)):
+                if (length == 1 or piece in self.written) and (not path or self.adjacent(path[-1], piece)) \
+                        and (start, piece) not in entered:
                     entered.add((start, piece))
                     tried[-1] = length - 1
                     path.append(piece)
