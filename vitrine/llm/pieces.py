@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"                         # stands for a space in pieces
 # Words are remembered up to this many characters in all, then from anew.
-_REMEMBERED_CHARS = 6_000_000
+_REMEMBERED_CHARS = 8_000_000
 # A run of letters, of digits or of other characters, with the blanks before it.
 _RUN = regex.compile(rf"{BLANK}*(?:\p{{L}}+|\p{{Nd}}+|[^\p{{L}}\p{{Nd}}{BLANK}]+)|{BLANK}+")
 
@@ -50,8 +50,9 @@ class PieceTransducer:
         for piece in self.written:
             self.reach[piece[:2]] = max(self.reach[piece[:2]], len(piece))
         self.adjacent = lru_cache(1 << 19)(self._adjacent)
-        self.words: dict[str, bytes] = {}                      # of words behind a blank
-        self.known_runs: dict[str, bytes] = {}
+        # Ids already computed: of text behind a blank, under that text, and of other runs.
+        self.words: dict[str, bytes] = {}
+        self.inner_runs: dict[str, bytes] = {}
         self.remembered = 0
 
     def _merged(self, text: str) -> list[str]:
@@ -103,10 +104,11 @@ class PieceTransducer:
 
     def _run(self, run: str) -> bytes:
         """The ids of a run, computed once."""
-        if run not in self.known_runs:
-            self.known_runs[run] = self._ids(run)
+        known, key = (self.words, run[1:]) if run[0] == BLANK else (self.inner_runs, run)
+        if key not in known:
+            known[key] = self._ids(run)
             self.remembered += len(run)
-        return self.known_runs[run]
+        return known[key]
 
     def _text(self, text: str) -> bytes:
         """The ids of normalised text."""
@@ -115,7 +117,7 @@ class PieceTransducer:
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text, which gets a blank in front."""
         if self.remembered > _REMEMBERED_CHARS:
-            self.words, self.known_runs, self.remembered = {}, {}, 0
+            self.words, self.inner_runs, self.remembered = {}, {}, 0
         if not text:
             return np.zeros(0, np.int32)
         words = text.split(" ")
@@ -123,8 +125,10 @@ class PieceTransducer:
             return np.frombuffer(self._text(BLANK + text.replace(" ", BLANK)), np.int32)
         for word in words:
             if word not in self.words:
-                self.words[word] = self._text(BLANK + word)
-                self.remembered += len(word)
+                ids = self._text(BLANK + word)
+                if word not in self.words:
+                    self.words[word] = ids
+                    self.remembered += len(word)
         return np.frombuffer(b"".join([self.words[word] for word in words]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
