@@ -280,3 +280,21 @@ def test_page_text(spark):
     found = [r[0] for r in texts.coalesce(1).select(html_text.extract_text("html")).collect()]
     article = "A & B\n\nFirst one, with bold text. It goes on, and on, for a while.\n\nShort.\n\none\n\ntwo"
     assert found == [article, "", "", "plain text", "one"]
+
+
+def test_page_text_outside_the_longest_part():
+    long = "This goes on, and on, for quite a while; then it stops. " * 8
+    many = "".join(f"<p>{k} {long}</p>" for k in range(20))
+    expected = [f"{k} {long}".strip() for k in range(20)]
+    menu = "<div class=links><ul><li><a href=/a>Home</a><li><a href=/b>About</a></ul></div>"
+    for tag in ("article", "div"):
+        page = (f"<body>{menu}<{tag}><h1>Title</h1><p>An intro, with some text. {long}</p><p class=by>By A</p>"
+                f"<div class=body>{many}</div><p>The end, for now. {long}</p></{tag}></body>")
+        found = html_text.main_text(page).split("\n\n")
+        assert found[0] == "Title" and found[1].startswith("An intro") and found[-1].startswith("The end")
+        assert [t for t in found if t in expected] == expected and "Home" not in found
+    page = f"<body>{menu}<div><h1>Title</h1><p class=by>By A</p><div class=body>{many}</div></div></body>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", "By A", *expected]
+    items = many.replace("<p>", "<li>").replace("</p>", "</li>")
+    page = f"<body>{menu}<div class=story><p>Before the list.</p><ul>{items}</ul><p>After it.</p></div></body>"
+    assert html_text.main_text(page).split("\n\n") == ["Before the list.", *expected, "After it."]

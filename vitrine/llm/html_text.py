@@ -38,9 +38,10 @@ _OTHER_PARTS = re.compile(
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 _CONTAINERS = ("article", "main", "section", "div", "td")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Paths with at least this share of the best path's score hold content.
 CONTENT_SHARE = 0.2
-# The content lies in the innermost element with at least this share of the chosen text.
+# The innermost element with at least this share of the chosen text is taken whole.
 CONTAINER_SHARE = 0.9
 
 
@@ -134,24 +135,58 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, .
     return {path for path, s in score.items() if s >= CONTENT_SHARE * best}
 
 
+def _tag(path: tuple[str, ...]) -> str:
+    return path[-1].partition(".")[0] if path else ""
+
+
+def _container(blocks: list[tuple[tuple[str, ...], str]], chosen: set[tuple[str, ...]]) -> tuple[str, ...]:
+    """The element around the article: an article element, or the innermost one with nearly all chosen text."""
+    sizes = defaultdict(int)
+    for path, text in blocks:
+        if path in chosen:
+            for depth in range(len(path) + 1):
+                sizes[path[:depth]] += len(text)
+    inner = max((p for p, s in sizes.items() if s >= CONTAINER_SHARE * sizes[()]), key=len)
+    around = [inner[:depth] for depth in range(len(inner), 0, -1)]
+    return next((p for p in around if _tag(p) == "article"), next((p for p in around if _tag(p) in _CONTAINERS), ()))
+
+
+def _titled(blocks: list[tuple[tuple[str, ...], str]], chosen: set[tuple[str, ...]], at: int) -> list[int]:
+    """The heading at a place and what stands beside it before its first chosen text; empty if it has none."""
+    heading, beside = blocks[at][0], [at]
+    for k in range(at + 1, len(blocks)):
+        path = blocks[k][0]
+        if path in chosen:
+            return beside if path[:len(heading) - 1] == heading[:-1] else []
+        if path[:len(heading) - 1] != heading[:-1] or _tag(path) in _HEADINGS and _tag(path) <= _tag(heading):
+            return []
+        if len(path) == len(heading):
+            beside.append(k)
+    return []
+
+
+def article_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
+    """The texts of all blocks with a chosen path, with what else belongs to the article, in page order.
+
+    Headings and short paragraphs seldom have a chosen path. They are added if they
+    stand in the article's container, or above chosen text in the same element.
+    """
+    chosen = content_paths(blocks)
+    container = _container(blocks, chosen)
+    kept = {k for k, (path, _) in enumerate(blocks) if path in chosen or path[:len(container)] == container}
+    for k, (path, _) in enumerate(blocks):
+        if k not in kept and _tag(path) in _HEADINGS:
+            kept.update(_titled(blocks, chosen, k))
+    return [blocks[k][1] for k in sorted(kept)]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there are none."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    if not parser.blocks:
-        return ""
-    chosen = content_paths(parser.blocks)
-    sizes = defaultdict(int)
-    for path, text in parser.blocks:
-        if path in chosen:
-            for depth in range(len(path) + 1):
-                sizes[path[:depth]] += len(text)
-    container = max((p for p, s in sizes.items() if s >= CONTAINER_SHARE * sizes[()]), key=len)
-    if container in chosen and container and container[-1].partition(".")[0] not in _CONTAINERS:
-        container = container[:-1]                              # one paragraph is not a container
-    return "\n\n".join(text for path, text in parser.blocks if path[:len(container)] == container)
+    return "\n\n".join(article_blocks(parser.blocks)) if parser.blocks else ""
 
 
 @F.arrow_udf(StringType())
