@@ -298,3 +298,21 @@ def test_page_text_outside_the_longest_part():
     items = many.replace("<p>", "<li>").replace("</p>", "</li>")
     page = f"<body>{menu}<div class=story><p>Before the list.</p><ul>{items}</ul><p>After it.</p></div></body>"
     assert html_text.main_text(page).split("\n\n") == ["Before the list.", *expected, "After it."]
+
+
+def test_page_text_in_elements_named_after_other_parts():
+    long = "This goes on, and on, for quite a while; then it stops. " * 4
+    paragraphs = [f"{k} {long}".strip() for k in range(4)]
+    article = f"<h1>Title</h1>{''.join(f'<p>{p}</p>' for p in paragraphs)}"
+    advert = f"<div class=ad><p>Buy it, now. {long}</p></div>"
+    comments = f"<div class=comments>{f'<p>I liked it, very much. {long}</p>' * 9}</div>"
+    for start, end in (("<div class='site has-sidebar'>", "</div>"), ("<div class=no-sidebar>", "</div>"),
+                       ("<div class='page with-menu'>", "</div>"), ("<form action=/page>", "</form>"),
+                       ("<form><div class='sidebar-left'>", "</div></form>"), ("<div id=menu-page>", "</div>"),
+                       ("<div class=comments-open>", "</div>"), ("<span class=widget>", "</span>")):
+        for inside, after in ((advert + comments, ""), ("", advert + comments), ("", "")):
+            if after and "comments" in start:
+                continue
+            page = f"<body>{start}{article}{inside}{end}{after}<form><label>Mail</label></form></body>"
+            assert html_text.main_text(page).split("\n\n") == ["Title", *paragraphs], (start, inside, after)
+    assert html_text.main_text("<div class=has-sidebar><p>Short.</p></div>") == "Short."

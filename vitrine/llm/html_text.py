@@ -3,7 +3,8 @@
 Text blocks with the same path from the root belong to the same part of a page
 template. Long texts with punctuation mark the paths of the article, short ones
 those of menus and lists of links. What markup already names as something else,
-such as menus, forms, adverts or comments, is left out first.
+such as menus, forms, adverts or comments, is left out first, unless it is a name or a
+form around most of the page's long text.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Elements whose content is never part of the article.
-SKIPPED = frozenset("""aside audio button canvas datalist dialog embed fieldset footer form head iframe input
+SKIPPED = frozenset("""aside audio button canvas datalist dialog embed fieldset footer head iframe input
                        menu nav noscript object script select style svg template textarea title video""".split())
 # Elements that begin and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption
@@ -29,12 +30,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
            "option": ({"option"}, {"select"})}
-# Words in a class, id or role that name parts other than the article.
+# Words in a class, id or role that name parts other than the article; "has-sidebar" and the like name a layout.
 _OTHER_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus"
     r"|disclaimer|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|outbrain|pagination|popup|promo\w*"
     r"|related|repl(?:y|ies)|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|taboola|toolbar"
     r"|widget)(?=$|[\s_-])", re.IGNORECASE)
+_COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 _CONTAINERS = ("article", "main", "section", "div", "td")
@@ -43,18 +45,40 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 CONTENT_SHARE = 0.2
 # The innermost element with at least this share of the chosen text is taken whole.
 CONTAINER_SHARE = 0.9
+# Texts of this length with punctuation tell whether a name or a form tag can be right about an element.
+LONG_TEXT = 100
+# An element with a larger share of them is not left out for its name. Comments can outweigh an article.
+NAMED_SHARE, COMMENTS_SHARE = 0.5, 0.9
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page with their paths, outside all skipped elements."""
+    """Collects the text blocks of a page with their paths, outside all skipped elements.
 
-    def __init__(self):
+    Elements left out for a name or as a form are known by their position in the
+    page. Those in ``trusted`` are read; the long texts in the others are measured.
+    """
+
+    def __init__(self, trusted: frozenset[tuple[int, int]] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.trusted = trusted
         self.open: list[tuple[str, str, bool]] = []            # tag, name in the path, skipped
         self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.parts: list[str] = []
+        self.doubted: list[tuple[int, tuple[int, int]]] = []   # depth and position of open named elements
+        self.never = 0                                         # depth of the outermost element skipped for good
+        self.unread: list[str] = []
+        self.long_texts: list[tuple[tuple[tuple[int, int], ...], int]] = []
+        self.comments: set[tuple[int, int]] = set()
+
+    def _measure(self) -> None:
+        text = " ".join("".join(self.unread).split())
+        self.unread = []
+        if len(text) >= LONG_TEXT and _PUNCTUATION.search(text):
+            self.long_texts.append((tuple(at for _, at in self.doubted), len(text)))
 
     def end_block(self) -> None:
+        if self.unread:
+            self._measure()
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
@@ -64,6 +88,12 @@ class _Blocks(HTMLParser):
         if any(tag in BLOCKS for tag, _, _ in self.open[depth:]):
             self.end_block()
         del self.open[depth:]
+        if self.never > depth:
+            self.never = 0
+        while self.doubted and self.doubted[-1][0] > depth:
+            if self.unread:
+                self._measure()
+            self.doubted.pop()
 
     def _implied_ends(self, tag: str) -> None:
         closed, within = _CLOSES.get(tag, ({"p"}, {"button", "td", "th", "caption"}) if tag in BLOCKS else ((), ()))
@@ -89,8 +119,19 @@ class _Blocks(HTMLParser):
         site_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
         hidden = ("hidden" in values or values.get("aria-hidden") == "true"
                   or bool(_HIDDEN.search(values.get("style", ""))))
-        self.open.append((tag, f"{tag}.{named}" if named else tag,
-                          inside or tag in SKIPPED or other or site_header or hidden))
+        never = tag in SKIPPED or site_header or hidden
+        self.open.append((tag, f"{tag}.{named}" if named else tag, inside or never))
+        if self.never:
+            return
+        if never:
+            self.never = len(self.open)
+        elif (other or tag == "form") and (at := self.getpos()) not in self.trusted:
+            if self.unread:
+                self._measure()
+            self.open[-1] = *self.open[-1][:2], True
+            self.doubted.append((len(self.open), at))
+            if tag != "form" and _COMMENTS.search(named):
+                self.comments.add(at)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -106,6 +147,25 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
+        elif not self.never:
+            self.unread.append(data)
+
+    def misnamed(self) -> frozenset[tuple[int, int]]:
+        """The elements that were left out for their name or tag, but hold most of the page's long text."""
+        texts = self.long_texts + [((), len(text)) for _, text in self.blocks
+                                   if len(text) >= LONG_TEXT and _PUNCTUATION.search(text)]
+        found = set()
+        for comments, share in ((True, COMMENTS_SHARE), (False, NAMED_SHARE)):
+            sizes = defaultdict(int)
+            for within, size in texts:
+                for at in within:
+                    if (at in self.comments) == comments:
+                        sizes[at] += size
+            total = sum(size for _, size in texts)
+            left_out = {at for at, size in sizes.items() if size <= share * total}
+            found |= sizes.keys() - left_out
+            texts = [(within, size) for within, size in texts if left_out.isdisjoint(within)]
+        return frozenset(found)
 
 
 def _smoothed(values: list[float]) -> list[float]:
@@ -180,12 +240,19 @@ def article_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
     return [blocks[k][1] for k in sorted(kept)]
 
 
-def main_text(html: str) -> str:
-    """The article's blocks in page order, joined by an empty line; empty if there are none."""
-    parser = _Blocks()
+def _parsed(html: str, trusted: frozenset[tuple[int, int]] = frozenset()) -> _Blocks:
+    parser = _Blocks(trusted)
     parser.feed(html)
     parser.close()
     parser.end_block()
+    return parser
+
+
+def main_text(html: str) -> str:
+    """The article's blocks in page order, joined by an empty line; empty if there are none."""
+    parser = _parsed(html)
+    if parser.long_texts and (trusted := parser.misnamed()):
+        parser = _parsed(html, trusted)
     return "\n\n".join(article_blocks(parser.blocks)) if parser.blocks else ""
 
 
