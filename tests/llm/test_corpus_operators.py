@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from vitrine.llm import (html_text, lines, near_copies, packing, pieces, quality, secrets, shards, topk,
@@ -133,6 +134,17 @@ def test_near_copies_linked_through_a_chain_of_many(spark):
     assert _multiset(found.collect()) == _groups(rows)
 
 
+def test_near_copies_are_compared_by_whole_hashes(spark):
+    """The last shingles of two texts differ, but have the same upper half of their hashes."""
+    pairs = [(101788, 211208), (215226, 297811), (110154, 231139), (188922, 227641)]
+    rows = [(10 * k + side, " ".join(f"h{k}x{j}" for j in range(length)) + f" p q r s u{word}")
+            for k, pair in enumerate(pairs * 2) for length in (7 + k // 4,) for side, word in enumerate(pair)]
+    upper = [[int(next(near_copies.shingle_sets(pa.array([f"p q r s u{w}"])))[0]) >> 32 for w in p] for p in pairs]
+    assert all(a == b for a, b in upper)
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert _multiset(found.collect()) == _groups(rows)
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = near_copies.one_per_group(documents)
     assert kept.columns == documents.columns

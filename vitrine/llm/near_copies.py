@@ -10,6 +10,7 @@ hold one of its tokens, and never again with the members of its own group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ FIRST_PIVOTS, MORE_PIVOTS = 2, 64
 # Ids of the sets that must be compared reach every task up to this many; beyond, sets are shuffled.
 MAX_SENT_IDS = 1_000_000
 _SALTS = 32
+# Sets are compared by this many bits of their hashes first, and by whole hashes if that leaves doubt.
+SHORT_BITS = 32
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -126,6 +129,63 @@ def short_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                                          ["set_id", "tokens"])
 
 
+@F.arrow_udf(StructType([StructField("set_id", LongType()), StructField("tokens", ArrayType(LongType()))]))
+def whole_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A text's set id and its set as whole hashes."""
+    for texts in batches:
+        sets = list(shingle_sets(texts))
+        yield pa.StructArray.from_arrays(
+            [pa.array([_set_id(s) for s in sets], pa.int64()),
+             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "tokens"])
+
+
+def _surplus(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs with their ``surplus``: 0 or more if the sets overlap enough, and 100 + min_percent for each token."""
+    one = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("ta"))
+    two = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tb"))
+    same = F.size(F.array_intersect("ta", "tb"))
+    return pairs.join(one, "a").join(two, "b").select(
+        "a", "b", "n", "m", ((100 + min_percent) * same - min_percent * (F.col("n") + F.col("m"))).alias("surplus"))
+
+
+def _doubt(min_percent: int) -> Column:
+    """The surplus that short hashes can be wrong by: their expected collisions and a wide margin."""
+    expected = F.col("n").cast("double") * F.col("m") / 2.0 ** SHORT_BITS
+    return (100 + min_percent) * (2 + expected + 16 * F.sqrt(expected))
+
+
+def _linked(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after joining those with a link between them."""
+    if not links.take(1):
+        return groups
+    edges = links.union(groups.select("set_id", "group").where("set_id != group"))
+    found = connected_components(edges)
+    return stored(groups.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+                  .select("set_id", F.coalesce("component", "group").alias("group")), "groups")
+
+
+def _settled(docs: DataFrame, named: DataFrame, groups: DataFrame, doubtful: list[DataFrame],
+             min_percent: int) -> DataFrame:
+    """The groups after comparing doubtful pairs between them by whole hashes."""
+    if not doubtful:
+        return groups
+    apart = (reduce(DataFrame.union, doubtful).distinct()
+             .join(groups.select(F.col("set_id").alias("a"), F.col("group").alias("ga")), "a")
+             .join(groups.select(F.col("set_id").alias("b"), F.col("group").alias("gb")), "b")
+             .where("ga != gb").select("a", "b", "n", "m"))
+    pairs = stored(apart, "doubtful-pairs")
+    if not pairs.take(1):
+        return groups
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    holders = (named.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("holder"))
+               .select("holder").distinct())
+    texts = docs.join(bounded_broadcast(holders, MAX_SENT_IDS), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    sets = stored(texts.select(whole_sets("text").alias("s")).select("s.*")
+                  .groupBy("set_id").agg(F.first("tokens").alias("tokens")), "whole-sets")
+    links = stored(_surplus(pairs, sets, min_percent).where("surplus >= 0").select("a", "b"), "links")
+    return _linked(groups, links)
+
+
 def _alike(a: str, b: str, min_percent: int) -> Column:
     """Whether two sets can overlap enough if the token that they share is their first common one.
 
@@ -163,7 +223,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     tokens = stored(tokens.groupBy("set_id").agg(F.first("tokens").alias("tokens")), "set-tokens")
 
     groups = stored(wanted.select("set_id", F.col("set_id").alias("group")), "groups")
-    done, upto = 0, FIRST_PIVOTS
+    done, upto, doubtful = 0, FIRST_PIVOTS, []
     while True:
         live = matrix.join(groups, "set_id")
         live = stored(live.withColumn("open", F.min("group").over(by_token) != F.max("group").over(by_token))
@@ -177,17 +237,12 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
                  .where(_alike("a", "b", min_percent))
                  .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"),
                          F.col("a.n").alias("n"), F.col("b.n").alias("m")).distinct())
-        one = tokens.select(F.col("set_id").alias("a"), F.col("tokens").alias("ta"))
-        two = tokens.select(F.col("set_id").alias("b"), F.col("tokens").alias("tb"))
-        same = F.size(F.array_intersect("ta", "tb"))
-        links = stored(pairs.join(one, "a").join(two, "b")
-                       .where(100 * same >= min_percent * (F.col("n") + F.col("m") - same)).select("a", "b"), "links")
-        if links.take(1):
-            edges = links.union(groups.select("set_id", "group").where("set_id != group"))
-            found = connected_components(edges)
-            groups = stored(groups.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-                            .select("set_id", F.coalesce("component", "group").alias("group")), "groups")
+        near = stored(_surplus(pairs, tokens, min_percent).withColumn("doubt", _doubt(min_percent))
+                      .where("surplus >= -doubt"), "near-pairs")
+        doubtful.append(near.where("surplus <= doubt").select("a", "b", "n", "m"))
+        groups = _linked(groups, near.where("surplus > doubt").select("a", "b"))
         done, upto = upto, upto * MORE_PIVOTS
+    groups = _settled(docs, named, groups, doubtful, min_percent)
 
     grouped = members.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     # A group may hold a third of all documents: a salt spreads it over many tasks.
