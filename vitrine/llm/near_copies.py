@@ -1,10 +1,10 @@
 """Finding near copies: texts whose sets of five-word shingles overlap by 80 percent or more.
 
 Two such sets must share one of their rarest tokens, if each names a fifth of its
-tokens and one more. Documents are gathered into groups as links between them
-are proven, and the matrix of tokens and groups holds the union of what each
-group's documents name. A document is compared with those groups alone that
-hold one of its tokens, and never again with the members of its own group.
+tokens and one more. Documents that name the same token are compared one by one,
+unless its places in their lists show that they cannot overlap enough. They are
+gathered into groups as links between them are proven, and members of one group
+are not compared again.
 """
 
 from __future__ import annotations
