@@ -21,6 +21,8 @@ EXPECTED = {
     jobs.common_line_removal: ("documents", "doc_id n_lines n_dropped kept_sha256"),
     jobs.quality_verdicts: ("documents", "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words "
                                          "base_failed kept host_failed"),
+    jobs.document_tokens: ("documents", "doc_id n_bytes n_tokens over_limit"),
+    jobs.benchmark_like_documents: ("documents", "doc_id n_features weight score rank"),
 }
 
 

@@ -11,10 +11,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vitrine.llm import html_text, lines, near_copies, packing, pieces, quality, secrets, shards, topk, warc
+from vitrine.llm import (html_text, importance, lines, near_copies, packing, pieces, quality, secrets, shards,
+                         token_counts, topk, warc)
 from vitrine.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
+# Models read so many tokens of a document at once.
+CONTEXT_TOKENS = 2048
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +94,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's length in bytes and tokens, and whether it is too long for a model's context."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = read_table(spark, root, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_counts("text", model).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that it resembles the benchmark's texts, and all weights."""
+    return importance.resample(read_table(spark, root, "documents", "doc_id", "text"),
+                               read_table(spark, root, "benchmark", "text"))
