@@ -265,9 +265,11 @@ def _edited_turns(edited: DataFrame, turns: DataFrame) -> DataFrame:
     kept = edited.select("conv_id", "chunk", "keys", F.explode("edits.kept").alias("k")).select(
         "conv_id", (F.col("chunk") + F.col("k.at")).alias("place"), "k.part", F.col("k.role").alias("new_role"),
         F.when(~F.col("k.inserted"), F.get("keys", "k.at")).alias("key"))
-    texts = turns.select(F.col("conv_id").alias("_conv"), "role", "text", _key(F.col("role"), F.col("text")).alias("_key"))
-    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("key") == F.col("_key"))
-    remaining = kept.where("key IS NOT NULL").join(texts.dropDuplicates(["_conv", "_key"]), same).select(
+    # Chats are matched by a hash, which is never null, so that a text is shuffled once for both steps.
+    chat = F.xxhash64("conv_id").alias("chat")
+    texts = turns.select(chat, _key(F.col("role"), F.col("text")).alias("key"), "role", "text")
+    remaining = kept.where("key IS NOT NULL").select("*", chat).join(
+        texts.dropDuplicates(["chat", "key"]), ["chat", "key"]).select(
         "conv_id", "place", "part", F.coalesce("new_role", "role").alias("role"), "text")
     inserted = kept.where("key IS NULL").select(
         "conv_id", "place", "part", F.col("new_role").alias("role"), F.lit("").alias("text"))
