@@ -31,6 +31,15 @@ def test_uploads_are_stretched_or_rejected(spark):
     assert found[10].inverted and set(found[10].image) == {0.0} and found[4].image is None
 
 
+def test_pictures_at_the_brightness_threshold(spark):
+    """A mean of exactly 127 is dark, whatever the size; one step more in one pixel is bright."""
+    sides = [1, 3, 28, 45, 64, 140, 175, 200, 245, 364]
+    rows = [(n, n, n, 1, [127] * n * n) for n in sides] + [(1000 + n, n, n, 3, [127] * 3 * n * n) for n in sides[:6]]
+    rows += [(2000 + n, n, n, 1, [127] * (n * n - 1) + [128]) for n in sides]
+    found = prepare_uploads(spark.createDataFrame(rows, UPLOADS)).select("upload_id", "inverted").collect()
+    assert {r.upload_id for r in found if r.inverted} == {2000 + n for n in sides}
+
+
 def test_a_known_image_finds_itself(spark, sf0001):
     catalogue = Warehouse(spark, run_folder(spark, "catalogue"))
     models.catalogue_embedding_build(spark, sf0001, warehouse=catalogue)

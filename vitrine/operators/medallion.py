@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import unicodedata
 
 import pandas as pd
@@ -194,10 +195,14 @@ def category_drift(silver: DataFrame) -> DataFrame:
         "drift", F.sum(F.abs("share_change")).over(Window.partitionBy("week_date")) / 2)
 
 
+# Unicode's White_Space characters; Python's \s also matches the separators U+001C to U+001F.
+_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+
+
 @F.pandas_udf(StringType())
 def one_spelling(text: pd.Series) -> pd.Series:
     """Composed Unicode form with single blanks and none at either end."""
-    return text.map(lambda t: None if t is None else " ".join(unicodedata.normalize("NFC", t).split()))
+    return text.map(lambda t: None if t is None else _WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", t)).strip(" "))
 
 
 def category_spellings(silver: DataFrame) -> DataFrame:

@@ -295,3 +295,38 @@ SELECT scan_batch_id, week_date, items, accuracy, accuracy_median, accuracy_mad,
        avg_scan_ms, scan_ms_median, scan_ms_mad, scan_ms_outlier
 FROM judged WHERE accuracy_outlier OR scan_ms_outlier
 """
+
+
+def demand_forecast_run(spark: SparkSession, root: str, weeks_ahead: int = 4) -> DataFrame:
+    """Forecast each category's scans for the coming weeks and export the forecast as CSV."""
+    counts = trends.weekly_counts(distinct_scans(spark, root, "scanned_at", "predicted_label"))
+    warehouse = Warehouse(spark, run_folder(spark, "forecast"))
+    forecast = warehouse.replace("forecast", trends.demand_forecast(counts, weeks_ahead))
+    export_csv(forecast.orderBy("category", "week_date"), f"{warehouse.root}/exports/demand_forecast")
+    return forecast
+
+
+DEMAND_FORECAST_SQL = SCANS_SQL + """,
+counts AS (SELECT week_date, predicted_label AS category, count(*) AS n FROM scans GROUP BY ALL),
+span AS (SELECT min(week_date) AS first_week, max(week_date) AS last_week FROM counts),
+calendar AS (
+  SELECT unnest(generate_series(first_week, last_week, INTERVAL 7 DAY))::DATE AS week_date FROM span),
+filled AS (
+  SELECT k.category, w.week_date, coalesce(c.n, 0) AS n, date_diff('day', w.week_date, last_week) // 7 AS age
+  FROM (SELECT DISTINCT category FROM counts) k, calendar w, span LEFT JOIN counts c
+    ON c.category = k.category AND c.week_date = w.week_date),
+lines AS (
+  SELECT category, coalesce(regr_slope(n, -age) FILTER (WHERE age < 8), 0) AS slope,
+         avg(n) FILTER (WHERE age < 8) AS mean, avg(-age) FILTER (WHERE age < 8) AS middle,
+         coalesce(regr_slope(n, -age) FILTER (WHERE age BETWEEN 1 AND 8), 0) AS old_slope,
+         avg(n) FILTER (WHERE age BETWEEN 1 AND 8) AS old_mean,
+         avg(-age) FILTER (WHERE age BETWEEN 1 AND 8) AS old_middle,
+         sum(n) FILTER (WHERE age = 0)::BIGINT AS last_count
+  FROM filled GROUP BY category)
+SELECT category, (last_week + 7 * ahead)::DATE AS week_date,
+       round(greatest(mean + slope * (ahead - middle), 0), 3)::DOUBLE AS forecast,
+       round(slope, 3)::DOUBLE AS trend, last_count,
+       round(CASE WHEN old_mean IS NOT NULL THEN greatest(old_mean - old_slope * old_middle, 0) END, 3)::DOUBLE
+         AS last_forecast
+FROM lines, span, (SELECT unnest([1, 2, 3, 4])::INTEGER AS ahead)
+"""
