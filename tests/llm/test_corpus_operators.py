@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -328,3 +329,32 @@ def test_page_text_in_elements_named_after_other_parts():
             page = f"<body>{start}{article}{inside}{end}{after}<form><label>Mail</label></form></body>"
             assert html_text.main_text(page).split("\n\n") == ["Title", *paragraphs], (start, inside, after)
     assert html_text.main_text("<div class=has-sidebar><p>Short.</p></div>") == "Short."
+
+
+def test_malformed_pages():
+    """Whatever is wrong with a page, the rest of it is read."""
+    article = "<p>A long paragraph, with commas, that says a lot about the thing, and more.</p>" * 3
+    plain = html_text.main_text(article)
+    assert plain.count("A long paragraph") == 3
+    for before in ("<![ x>", "<!DOCTYPE html [ <!ENTITY x 'y'> ]>", "<?php x ?>", "<!-->", "<!-- a --!>", "<![CDATA[ x ]]>",
+                   "<!doctype html><!-- [ -->", "</b></p></div>", "<!>"):
+        assert html_text.main_text(before + article) == plain, before
+    assert html_text.main_text(article + "<!-- never closed <b>bold") == plain
+
+
+def test_menus_without_a_name():
+    """Lists of links beside the paragraphs are left out, links within the text are not."""
+    paragraphs = [f"Paragraph {k} says, at some length, what happened, and <a href=x>where</a> it was seen." for k in range(6)]
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul>"
+    body = menu + "<h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs) + "<h3>More</h3>" + menu
+    expected = ["Title", *[p.replace("<a href=x>", "").replace("</a>", "") for p in paragraphs]]
+    for page in (f"<body>{body}</body>", f"<body><div>{body}</div></body>"):
+        assert html_text.main_text(page).split("\n\n") == expected
+
+
+def test_deeply_nested_pages_take_no_longer_than_flat_ones():
+    """Twenty thousand unclosed elements; the effort must not grow with the square of the depth."""
+    started = time.process_time()
+    html_text.main_text("<div>" * 20_000 + "<p>Text, and text." * 20 + "</span>" * 20_000)
+    html_text.main_text(("<div class=ad>" + "long text, " * 12) * 5_000)
+    assert time.process_time() - started < 20

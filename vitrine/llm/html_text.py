@@ -10,7 +10,7 @@ form around most of the page's long text.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,6 +38,9 @@ _OTHER_PARTS = re.compile(
     r"|widget)(?=$|[\s_-])", re.IGNORECASE)
 _COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENT_END = re.compile(r"(?<=--)-*>|--!?>")
+# A document type may hold declarations of its own in brackets.
+_DECLARATION_END = re.compile(r"(?:(?<=<!doctype)[^>\[]*\[.*?\]\s*)?>", re.IGNORECASE | re.DOTALL)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 _CONTAINERS = ("article", "main", "section", "div", "td")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -54,40 +57,47 @@ NAMED_SHARE, COMMENTS_SHARE = 0.5, 0.9
 class _Blocks(HTMLParser):
     """Collects the text blocks of a page with their paths, outside all skipped elements.
 
-    Elements left out for a name or as a form are known by their position in the
-    page. Those in ``trusted`` are read; the long texts in the others are measured.
+    Paths are numbered, and each knows the path one step shorter, so that the effort
+    grows with the page however deep its elements lie. Elements left out for a name
+    or as a form are known by their position in the page. Those in ``trusted`` are
+    read; the long texts in the others are measured.
     """
 
     def __init__(self, trusted: frozenset[tuple[int, int]] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.trusted = trusted
-        self.open: list[tuple[str, str, bool]] = []            # tag, name in the path, skipped
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[tuple[str, int, bool]] = []            # tag, path, skipped
+        self.count = Counter()                                 # open elements of each tag
+        self.paths = Paths()
+        self.blocks: list[tuple[int, str, bool]] = []          # path, text, whether it is mostly links
         self.parts: list[str] = []
-        self.doubted: list[tuple[int, tuple[int, int]]] = []   # depth and position of open named elements
+        self.linked = 0                                        # characters of the block inside links
+        self.doubted: list[tuple[int, int]] = []               # depth and number of open named elements
+        self.named: list[tuple[int, tuple[int, int], bool]] = []   # the one around it, position, for comments
         self.never = 0                                         # depth of the outermost element skipped for good
         self.unread: list[str] = []
-        self.long_texts: list[tuple[tuple[tuple[int, int], ...], int]] = []
-        self.comments: set[tuple[int, int]] = set()
+        self.long_texts: list[tuple[int, int]] = []            # innermost named element, length
 
     def _measure(self) -> None:
         text = " ".join("".join(self.unread).split())
         self.unread = []
         if len(text) >= LONG_TEXT and _PUNCTUATION.search(text):
-            self.long_texts.append((tuple(at for _, at in self.doubted), len(text)))
+            self.long_texts.append((self.doubted[-1][1] if self.doubted else -1, len(text)))
 
     def end_block(self) -> None:
         if self.unread:
             self._measure()
         text = " ".join("".join(self.parts).split())
-        self.parts = []
         if text:
-            self.blocks.append((tuple(name for tag, name, _ in self.open if tag in BLOCKS), text))
+            self.blocks.append((self.open[-1][1] if self.open else 0, text, 2 * self.linked > len(text)))
+        self.parts, self.linked = [], 0
 
     def _leave(self, depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in self.open[depth:]):
+        left = [tag for tag, _, _ in self.open[depth:]]
+        if not BLOCKS.isdisjoint(left):
             self.end_block()
         del self.open[depth:]
+        self.count.subtract(left)
         if self.never > depth:
             self.never = 0
         while self.doubted and self.doubted[-1][0] > depth:
@@ -97,6 +107,8 @@ class _Blocks(HTMLParser):
 
     def _implied_ends(self, tag: str) -> None:
         closed, within = _CLOSES.get(tag, ({"p"}, {"button", "td", "th", "caption"}) if tag in BLOCKS else ((), ()))
+        if not any(self.count[t] for t in closed):
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] in within:
                 break
@@ -114,13 +126,16 @@ class _Blocks(HTMLParser):
             return
         values = {name: value or "" for name, value in attrs}
         named = " ".join(values.get(n, "") for n in ("class", "id", "role")).strip()
-        inside = bool(self.open) and self.open[-1][2]
+        _, path, inside = self.open[-1] if self.open else ("", 0, False)
         other = tag not in ("html", "body", "main", "article") and bool(named and _OTHER_PARTS.search(named))
-        site_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
+        site_header = tag == "header" and not (self.count["article"] or self.count["main"])
         hidden = ("hidden" in values or values.get("aria-hidden") == "true"
                   or bool(_HIDDEN.search(values.get("style", ""))))
         never = tag in SKIPPED or site_header or hidden
-        self.open.append((tag, f"{tag}.{named}" if named else tag, inside or never))
+        if tag in BLOCKS:
+            path = self.paths.below(path, tag, named)
+        self.open.append((tag, path, inside or never))
+        self.count[tag] += 1
         if self.never:
             return
         if never:
@@ -128,15 +143,17 @@ class _Blocks(HTMLParser):
         elif (other or tag == "form") and (at := self.getpos()) not in self.trusted:
             if self.unread:
                 self._measure()
-            self.open[-1] = *self.open[-1][:2], True
-            self.doubted.append((len(self.open), at))
-            if tag != "form" and _COMMENTS.search(named):
-                self.comments.add(at)
+            self.open[-1] = tag, path, True
+            around = self.doubted[-1][1] if self.doubted else -1
+            self.doubted.append((len(self.open), len(self.named)))
+            self.named.append((around, at, tag != "form" and bool(_COMMENTS.search(named))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.count[tag]:
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 self._leave(depth)
@@ -147,34 +164,78 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
+            self.linked += len(data) if self.count["a"] else 0
         elif not self.never:
             self.unread.append(data)
 
+    # Comments, declarations and instructions are passed over, also if they are malformed or have no end.
+    def _after(self, end: re.Pattern[str], at: int) -> int:
+        found = end.search(self.rawdata, at)
+        return found.end() if found else len(self.rawdata)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self._after(_COMMENT_END, i + 2)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._after(_DECLARATION_END, i)
+
+    def parse_pi(self, i: int) -> int:
+        return self._after(_DECLARATION_END, i)
+
     def misnamed(self) -> frozenset[tuple[int, int]]:
         """The elements that were left out for their name or tag, but hold most of the page's long text."""
-        texts = self.long_texts + [((), len(text)) for _, text in self.blocks
+        texts = self.long_texts + [(-1, len(text)) for _, text, _ in self.blocks
                                    if len(text) >= LONG_TEXT and _PUNCTUATION.search(text)]
         found = set()
         for comments, share in ((True, COMMENTS_SHARE), (False, NAMED_SHARE)):
-            sizes = defaultdict(int)
-            for within, size in texts:
-                for at in within:
-                    if (at in self.comments) == comments:
-                        sizes[at] += size
+            sizes = [0] * len(self.named)
+            for element, size in texts:
+                if element >= 0:
+                    sizes[element] += size
+            for k in range(len(self.named) - 1, -1, -1):         # elements come after those around them
+                if self.named[k][0] >= 0:
+                    sizes[self.named[k][0]] += sizes[k]
             total = sum(size for _, size in texts)
-            left_out = {at for at, size in sizes.items() if size <= share * total}
-            found |= sizes.keys() - left_out
-            texts = [(within, size) for within, size in texts if left_out.isdisjoint(within)]
+            left_out = []
+            for (around, at, is_comment), size in zip(self.named, sizes):
+                judged = is_comment == comments and size > 0
+                if judged and size > share * total:
+                    found.add(at)
+                left_out.append(judged and size <= share * total or around >= 0 and left_out[around])
+            texts = [(element, size) for element, size in texts if element < 0 or not left_out[element]]
         return frozenset(found)
 
 
+class Paths:
+    """Numbered paths from the root, 0 being the root itself; longer paths have higher numbers."""
+
+    def __init__(self):
+        self.known: dict[tuple[int, str, str], int] = {}
+        self.parent, self.tag = [0], [""]
+
+    def below(self, path: int, tag: str, named: str = "") -> int:
+        """The path of an element with a tag and a name below another one."""
+        number = self.known.setdefault((path, tag, named), len(self.parent))
+        if number == len(self.parent):
+            self.parent.append(path)
+            self.tag.append(tag)
+        return number
+
+    def inside(self, top: int) -> list[bool]:
+        """For each path, whether it is ``top`` or lies below it."""
+        found = [top == 0]
+        for path in range(1, len(self.parent)):
+            found.append(path == top or found[self.parent[path]])
+        return found
+
+
 def _smoothed(values: list[float]) -> list[float]:
     """Each value averaged with its neighbours, which count half."""
     padded = [values[0], *values, values[-1]]
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[tuple[int, str, bool]]) -> set[int]:
     """Paths whose blocks hold long, punctuated text.
 
     Characters and punctuation marks per block are taken over each path, smoothed
@@ -182,61 +243,74 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, .
     multiplied. A path is scored by the mean over its blocks.
     """
     chars, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         chars[path] += len(text)
         marks[path] += len(_PUNCTUATION.findall(text))
         count[path] += 1
-    lengths = _smoothed([chars[p] / count[p] for p, _ in blocks])
-    points = _smoothed([(marks[p] + 0.1) / count[p] for p, _ in blocks])
+    lengths = _smoothed([chars[p] / count[p] for p, _, _ in blocks])
+    points = _smoothed([(marks[p] + 0.1) / count[p] for p, _, _ in blocks])
     score = defaultdict(float)
-    for (path, _), length, point in zip(blocks, lengths, points):
+    for (path, _, _), length, point in zip(blocks, lengths, points):
         score[path] += (length * point) ** 0.5 / count[path]
     best = max(score.values())
     return {path for path, s in score.items() if s >= CONTENT_SHARE * best}
 
 
-def _tag(path: tuple[str, ...]) -> str:
-    return path[-1].partition(".")[0] if path else ""
-
-
-def _container(blocks: list[tuple[tuple[str, ...], str]], chosen: set[tuple[str, ...]]) -> tuple[str, ...]:
+def _container(paths: Paths, blocks: list[tuple[int, str, bool]], chosen: set[int]) -> int:
     """The element around the article: an article element, or the innermost one with nearly all chosen text."""
-    sizes = defaultdict(int)
-    for path, text in blocks:
+    sizes = [0] * len(paths.parent)
+    for path, text, _ in blocks:
         if path in chosen:
-            for depth in range(len(path) + 1):
-                sizes[path[:depth]] += len(text)
-    inner = max((p for p, s in sizes.items() if s >= CONTAINER_SHARE * sizes[()]), key=len)
-    around = [inner[:depth] for depth in range(len(inner), 0, -1)]
-    return next((p for p in around if _tag(p) == "article"), next((p for p in around if _tag(p) in _CONTAINERS), ()))
-
-
-def _titled(blocks: list[tuple[tuple[str, ...], str]], chosen: set[tuple[str, ...]], at: int) -> list[int]:
+            sizes[path] += len(text)
+    for path in range(len(sizes) - 1, 0, -1):
+        sizes[paths.parent[path]] += sizes[path]
+    inner = max(p for p, s in enumerate(sizes) if s >= CONTAINER_SHARE * sizes[0])
+    around = [inner]
+    while around[-1]:
+        around.append(paths.parent[around[-1]])
+    return next((p for p in around if paths.tag[p] == "article"),
+                next((p for p in around if paths.tag[p] in _CONTAINERS), 0))
+
+
+def _titled(paths: Paths, blocks: list[tuple[int, str, bool]], chosen: set[int], at: int) -> list[int]:
     """The heading at a place and what stands beside it before its first chosen text; empty if it has none."""
     heading, beside = blocks[at][0], [at]
     for k in range(at + 1, len(blocks)):
-        path = blocks[k][0]
+        path = above = blocks[k][0]
+        while above > paths.parent[heading]:                     # paths above have lower numbers
+            above = paths.parent[above]
+        within = above == paths.parent[heading]
         if path in chosen:
-            return beside if path[:len(heading) - 1] == heading[:-1] else []
-        if path[:len(heading) - 1] != heading[:-1] or _tag(path) in _HEADINGS and _tag(path) <= _tag(heading):
+            return beside if within else []
+        if not within or paths.tag[path] in _HEADINGS and paths.tag[path] <= paths.tag[heading]:
             return []
-        if len(path) == len(heading):
+        if paths.parent[path] == paths.parent[heading] and not blocks[k][2]:
             beside.append(k)
     return []
 
 
-def article_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
+def article_blocks(paths: Paths, blocks: list[tuple[int, str, bool]]) -> list[str]:
     """The texts of all blocks with a chosen path, with what else belongs to the article, in page order.
 
     Headings and short paragraphs seldom have a chosen path. They are added if they
-    stand in the article's container, or above chosen text in the same element.
+    stand in the article's container, or above chosen text in the same element. Unless
+    the container is an article element, it can also hold menus: lists of links, with
+    the headings above them, stay out.
     """
     chosen = content_paths(blocks)
-    container = _container(blocks, chosen)
-    kept = {k for k, (path, _) in enumerate(blocks) if path in chosen or path[:len(container)] == container}
-    for k, (path, _) in enumerate(blocks):
-        if k not in kept and _tag(path) in _HEADINGS:
-            kept.update(_titled(blocks, chosen, k))
+    container = _container(paths, blocks, chosen)
+    inside, plain = paths.inside(container), paths.tag[container] != "article"
+    kept, menu_follows = set(), False
+    for k in range(len(blocks) - 1, -1, -1):
+        path, _, links = blocks[k]
+        heading = paths.tag[path] in _HEADINGS
+        if not heading:
+            menu_follows = plain and links and path not in chosen
+        if (inside[path] or path in chosen) and not (menu_follows and (heading or path not in chosen)):
+            kept.add(k)
+    for k, (path, _, _) in enumerate(blocks):
+        if k not in kept and paths.tag[path] in _HEADINGS:
+            kept.update(_titled(paths, blocks, chosen, k))
     return [blocks[k][1] for k in sorted(kept)]
 
 
@@ -253,11 +327,15 @@ def main_text(html: str) -> str:
     parser = _parsed(html)
     if parser.long_texts and (trusted := parser.misnamed()):
         parser = _parsed(html, trusted)
-    return "\n\n".join(article_blocks(parser.blocks)) if parser.blocks else ""
+    return "\n\n".join(article_blocks(parser.paths, parser.blocks)) if parser.blocks else ""
 
 
 @F.arrow_udf(StringType())
 def extract_text(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The main text of each page's whole HTML; empty for a null page."""
+    """The main text of each page's whole HTML; empty for a null page.
+
+    Malformed HTML is read as far as possible: comments and declarations without an
+    end reach to the end of the page, unclosed elements to that of the one around them.
+    """
     for batch in pages:
         yield pa.array([main_text(page.as_py() or "") for page in batch], pa.string())
