@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from vitrine.llm import (html_text, lines, near_copies, packing, pieces, quality, secrets, shards, topk,
                          warc)
@@ -195,6 +196,18 @@ def test_packing(documents, no_documents):
     assert packing.pack_pieces(packing.token_pieces(no_documents, ranks, end_id=2)).count() == 0
 
 
+def test_texts_with_a_million_blanks():
+    """The ids are those of the tokenizer that the vocabulary belongs to, also for the text around the blanks."""
+    folder = os.environ["TOKENIZER_DIR"]
+    known = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    known.encode_special_tokens = True
+    encoder = packing.byte_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    many = " " * 1_000_000
+    for text in (many, f"a b{many}", f"a b{many}c", f"a<|endoftext|>\n{many}\nc  d", f"{many}x{many}!", "\n" * 150_000 + "x",
+                 "\t \x1c" * 40_000 + "x"):
+        assert packing.encode_text(encoder, text).tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_piece_transducer_agrees_with_the_model(spark, documents, no_documents):
     import random
 

@@ -9,6 +9,7 @@ any left; only then does the largest piece that fits go in.
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -30,6 +31,9 @@ BLOCK_PIECES = 50_000
 # How byte-level vocabularies of this family split a text before merging bytes.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Unicode white space; Python's \s alone would match four control characters as well.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
 
 @cache
 def byte_encoder(path: str) -> tiktoken.Encoding:
@@ -39,6 +43,22 @@ def byte_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of one text.
+
+    Hundreds of thousands of white-space characters in a row are too many for the
+    encoder's pattern. Such a run is a piece of its own, but for the last character if
+    more text follows; the text before it and after it is encoded by itself.
+    """
+    parts, start = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[start:run.start()]),
+                  np.array(encoder._encode_single_piece(text[run.start():end]), np.uint32)]
+        start = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[start:])]) if parts else encoder.encode_to_numpy(text)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, text_column: str = "text",
                  limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise documents and cut those longer than ``limit``.
@@ -58,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, text_column: str
         for batch in texts:
             out = []
             for text in batch:
-                ids = np.array(encoder.encode_to_numpy(text.as_py() or ""), "<u4").tobytes() + end
+                ids = np.array(encode_text(encoder, text.as_py() or ""), "<u4").tobytes() + end
                 first = (len(ids) // 4 - 1) % limit + 1
                 cuts = [0, *range(first, len(ids) // 4 + 1, limit)]
                 out.append([{"start": a, "ids": ids[4 * a:4 * b]} for a, b in zip(cuts, cuts[1:])])
