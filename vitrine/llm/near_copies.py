@@ -20,12 +20,12 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from vitrine.functions.dimensions import bounded_broadcast
 from vitrine.llm.components import connected_components
 from vitrine.llm.tables import stored
-from vitrine.llm.words import mix, text_slices, windows
+from vitrine.llm.words import mix, small_batches, text_slices, windows
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Tokens found at least so often in a batch of documents are named last, the most frequent at the end.
-COMMON_IN_BATCH, BATCH_DOCUMENTS = 4, 8192
+COMMON_IN_BATCH, BATCH_DOCUMENTS, BATCH_TOKENS = 4, 8192, 1 << 21
 # Only the order of tokens depends on this list, never the result; it bounds what tasks receive.
 MAX_COMMON = 1 << 18
 # Documents per token that are compared with all others of the token in the first pass;
@@ -66,13 +66,14 @@ def _common_tokens(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             often = counts >= COMMON_IN_BATCH
             return pa.RecordBatch.from_pydict({"token": tokens[often].view(np.int64), "n": counts[often]})
 
-        sets = []
-        for batch in batches:
-            for tokens in shingle_sets(batch["text"]):
+        sets, held = [], 0
+        for texts in small_batches(batch["text"] for batch in batches):
+            for tokens in shingle_sets(texts):
                 sets.append(tokens)
-                if len(sets) == BATCH_DOCUMENTS:
+                held += len(tokens)
+                if len(sets) == BATCH_DOCUMENTS or held > BATCH_TOKENS:
                     yield counted(sets)
-                    sets = []
+                    sets, held = [], 0
         if sets:
             yield counted(sets)
 
@@ -97,7 +98,7 @@ def _profile(common: np.ndarray, magnitude: np.ndarray, min_percent: int):
 
     @F.arrow_udf(kind)
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_batches(batches):
             ids, sizes, named = [], [], []
             for tokens in shingle_sets(texts):
                 n = len(tokens)
@@ -120,7 +121,7 @@ def _profile(common: np.ndarray, magnitude: np.ndarray, min_percent: int):
 @F.arrow_udf(StructType([StructField("set_id", LongType()), StructField("tokens", ArrayType(IntegerType()))]))
 def short_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A text's set id and its set as 32-bit hashes, enough to compare two sets with each other."""
-    for texts in batches:
+    for texts in small_batches(batches):
         ids, tokens = [], []
         for found in shingle_sets(texts):
             ids.append(_set_id(found))
@@ -132,7 +133,7 @@ def short_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 @F.arrow_udf(StructType([StructField("set_id", LongType()), StructField("tokens", ArrayType(LongType()))]))
 def whole_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A text's set id and its set as whole hashes."""
-    for texts in batches:
+    for texts in small_batches(batches):
         sets = list(shingle_sets(texts))
         yield pa.StructArray.from_arrays(
             [pa.array([_set_id(s) for s in sets], pa.int64()),

@@ -20,9 +20,11 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor
 
+from vitrine.llm.words import small_batches
+
 BLANK = "▁"                         # stands for a space in pieces
 # Words are remembered up to this many characters in all, then from anew.
-_REMEMBERED_CHARS = 8_000_000
+_REMEMBERED_CHARS = 1_500_000
 # A run of letters, of digits or of other characters, with the blanks before it.
 _RUN = regex.compile(rf"{BLANK}*(?:\p{{L}}+|\p{{Nd}}+|[^\p{{L}}\p{{Nd}}{BLANK}]+)|{BLANK}+")
 
@@ -49,7 +51,7 @@ class PieceTransducer:
         self.reach = defaultdict(int)
         for piece in self.written:
             self.reach[piece[:2]] = max(self.reach[piece[:2]], len(piece))
-        self.adjacent = lru_cache(1 << 19)(self._adjacent)
+        self.adjacent = lru_cache(1 << 17)(self._adjacent)
         # Ids already computed: of text behind a blank, under that text, and of other runs.
         self.words: dict[str, bytes] = {}
         self.inner_runs: dict[str, bytes] = {}
@@ -149,7 +151,7 @@ def encode_pieces(text: Column, model: str) -> Column:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = transducer(model).encode
-        for texts in batches:
+        for texts in small_batches(batches):
             found = [encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
@@ -165,7 +167,7 @@ def decode_pieces(ids: Column, model: str) -> Column:
     @F.arrow_udf(StringType())
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = transducer(model).decode
-        for lists in batches:
+        for lists in small_batches(batches):
             yield pa.array([decode(x.as_py() or []) for x in lists], pa.string())
 
     return decoded(ids)

@@ -90,6 +90,13 @@ class TextSlice:
         return np.diff(sums[self.bounds])
 
 
+def small_batches(batches: Iterator[pa.Array], rows: int = 512) -> Iterator[pa.Array]:
+    """Cut Arrow's batches into smaller ones, so that a task holds the results of few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def text_slices(column: pa.Array) -> Iterator[TextSlice]:
     """Cut a string column into slices of bounded size, in order; null counts as empty."""
     column = column.fill_null("").cast(pa.large_string())
