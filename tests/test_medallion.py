@@ -54,3 +54,14 @@ def test_url_features_and_codes(spark, odd):
     assert_same_rows(plan.url_id_features(spark, odd), odd, plan.URL_ID_FEATURES_SQL)
     codes = plan.label_encoding(spark, odd)
     assert_same_rows(codes, odd, plan.LABEL_ENCODING_SQL)
+
+
+def test_numbers_in_order_over_many_ranges(spark):
+    """More ranges than rows, fewer, and none at all give the same numbers; code points decide, not languages."""
+    from vitrine.operators.numbering import number_in_order
+    values = sorted({f"{chr(65 + k % 60)}{k % 37}é" for k in range(500)} | {"", "Z", "a", "é", "\U0001f45f", "\uff5e"})
+    table = spark.createDataFrame([(v,) for v in reversed(values)], "value string").repartition(3)
+    for cuts in (0, 7, 1000):
+        found = number_in_order(table, "value", "code", cuts).orderBy("code").collect()
+        assert [(r.value, r.code) for r in found] == [(v, k) for k, v in enumerate(values)]
+    assert number_in_order(table.limit(0), "value", "code").count() == 0

@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 
 from vitrine.functions.rounding import mean_half_up, percent_half_up
 from vitrine.functions.tiers import confidence_tier
+from vitrine.operators.numbering import number_in_order
 
 
 def _run_time(processed_at: dt.datetime | Column) -> Column:
@@ -113,17 +114,14 @@ def url_id_features(silver: DataFrame) -> DataFrame:
 
 
 def label_codes(silver: DataFrame) -> DataFrame:
-    """Alphabetical (code-point order) 0-based codes of categories and tiers.
-
-    Distinct values are few, so numbering them in one window per encoder is cheap.
-    """
-    values = (silver.select(F.lit("category").alias("encoder"), F.col("category").alias("value"))
-              .unionByName(silver.select(F.lit("tier").alias("encoder"),
-                                         F.col("confidence_tier").alias("value")))
-              .where(F.col("value").isNotNull())
-              .distinct())
-    order = Window.partitionBy("encoder").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    """Alphabetical (code-point order) 0-based codes of categories and tiers."""
+    def distinct(encoder: str, column: str) -> DataFrame:
+        values = silver.select(F.lit(encoder).alias("encoder"), F.col(column).alias("value"))
+        return values.where(F.col("value").isNotNull()).distinct()
+
+    coded = [number_in_order(distinct(*names), "value", "code")
+             for names in (("category", "category"), ("tier", "confidence_tier"))]
+    return coded[0].unionByName(coded[1]).withColumn("code", F.col("code").cast("int"))
 
 
 # Judgment times arrive as 'MM/dd/yyyy HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ssZ'; both are UTC.

@@ -5,18 +5,21 @@ Spark save modes:
 
 * create if absent -> write only when no table exists (``errorifexists``);
   an existing table keeps its rows;
-* replace in full  -> ``mode("overwrite")``;
+* replace in full  -> a new folder if the table is registered, else ``mode("overwrite")``;
 * append           -> ``mode("append")``.
 
-When a database is given, each table is also registered in the session catalog
-as an external table over its folder, so SQL users can read it by name.
-Replacing a folder is not atomic: readers during a replace may see a partial
-table. A table is never written from a plan that reads the same folder; jobs
-build replacements from upstream tables.
+A registered warehouse also names its tables in the session catalog, so that SQL
+users can read them. Replacing a registered table writes the new rows beside the
+old ones and then points the name to them in one step: a query sees the old table
+or the new one, and one that has begun can finish. The old folder stays until its
+owner removes it. Without a catalog, a folder is overwritten, and readers in the
+meantime may see a part of it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +43,16 @@ class Warehouse:
         self.register = register
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of a table's rows; of a registered table that was replaced, the latest one."""
+        location = self._location(name)
+        return location if location and f"{self.root}/" in location else f"{self.root}/{name}"
+
+    def _location(self, name: str) -> str | None:
+        """Where the catalog says that a registered table lies."""
+        if not self.register or not self.spark.catalog.tableExists(name):
+            return None
+        details = self.spark.sql("DESCRIBE FORMATTED IDENTIFIER(:name)", args={"name": name})
+        return details.where("col_name = 'Location'").first().data_type
 
     def exists(self, name: str) -> bool:
         try:
@@ -64,18 +76,25 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` in full with ``df``; return the new rows."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self._registered(name)
+        if not self.register:
+            df.write.mode("overwrite").parquet(self.path(name))
+            return self.read(name)
+        folder = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(folder)
+        return self._registered(name, folder)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append ``df`` to table ``name`` (created by the first append)."""
         df.write.mode("append").parquet(self.path(name))
         return self._registered(name)
 
-    def _registered(self, name: str) -> DataFrame:
+    def _registered(self, name: str, folder: str | None = None) -> DataFrame:
+        """The rows of a table, after pointing its registered name to ``folder`` or where it was."""
         if self.register:
+            folder = folder or self.path(name)
             if self.spark.catalog.tableExists(name):
+                self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", args={"name": name, "folder": folder})
                 self.spark.catalog.refreshTable(name)
             else:
-                self.spark.catalog.createTable(name, path=self.path(name), source="parquet")
+                self.spark.catalog.createTable(name, path=folder, source="parquet")
         return self.read(name)
