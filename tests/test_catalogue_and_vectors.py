@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparisons import assert_same_rows, data_dir, oracle_rows
-from vitrine.plans import catalogue, vectors
+from vitrine.plans import catalogue, dashboard, medallion, scans, scoring, vectors
 
 CASES = [
     (vectors.visual_search, vectors.VISUAL_SEARCH_SQL, False),
@@ -63,12 +63,33 @@ def test_scanner_and_returns_runs(spark, sf001):
     assert_same_rows(runs.returns_risk_run(spark, sf001), sf001, runs.RETURNS_RISK_RUN_SQL)
 
 
-def test_dashboard_tables_match_single_jobs(spark, sf001):
-    from vitrine.plans import dashboard, scans, scoring
-    index = {(r.tab, r.table_name): r for r in dashboard.dashboard_tables(spark, sf001).collect()}
-    assert {t for t, _ in index} == {"overview", "scanner", "trend", "returns"}
-    kpis = spark.read.parquet(index[("overview", "prediction_kpis")].path)
-    assert_same_rows(kpis, sf001, scoring.PREDICTION_KPIS_SQL)
-    trend = spark.read.parquet(index[("trend", "trend_log")].path)
-    assert_same_rows(trend, sf001, scans.TREND_LOG_SQL)
-    assert index[("returns", "risk_error_rate")].rows == 3
+CLASS_NAMES = ["Blouse", "Jacket", "Skirt", "Hoodie", "Boot", "Loafer", "Scarf", "Backpack", "Shorts", "Cardigan"]
+DASHBOARD_SQL = {
+    "prediction_kpis": scoring.PREDICTION_KPIS_SQL, "per_class_accuracy": scoring.PER_CLASS_ACCURACY_SQL,
+    "confusion_counts": scoring.CONFUSION_COUNTS_SQL, "confusion_normalised": scoring.CONFUSION_NORMALISED_SQL,
+    "prediction_distribution": scoring.PREDICTION_DISTRIBUTION_SQL,
+    "top_misclassified_pairs": scoring.TOP_MISCLASSIFIED_PAIRS_SQL, "label_choices": scoring.LABEL_CHOICES_SQL,
+    "prediction_explorer": scoring.PREDICTION_EXPLORER_SQL, "category_summary": medallion.GOLD_SUMMARY_SQL,
+    "scan_kpis": scans.SCAN_KPIS_SQL, "scan_category_accuracy": scans.SCAN_CATEGORY_ACCURACY_SQL,
+    "scan_time_histogram": scans.SCAN_TIME_HISTOGRAM_SQL, "scan_throughput": scans.SCAN_THROUGHPUT_SQL,
+    "latest_scans": """SELECT DISTINCT scan_id, scan_batch_id, true_label, predicted_label, confidence, scan_time_ms,
+                       scanned_at FROM scan_log ORDER BY scanned_at DESC, scan_id DESC LIMIT 200""",
+    "trend_log": scans.TREND_LOG_SQL, "latest_week_summary": scans.LATEST_WEEK_SUMMARY_SQL,
+    "weekly_pivot": scans.weekly_pivot_sql(CLASS_NAMES), "weeks_tracked": scans.WEEKS_TRACKED_SQL,
+    "hottest_and_sharpest": scans.HOTTEST_AND_SHARPEST_SQL, "rising_falling": scans.RISING_FALLING_SQL,
+    "risk_tier_distribution": scoring.RISK_TIER_DISTRIBUTION_SQL, "risk_error_rate": scoring.RISK_ERROR_RATE_SQL,
+    "risk_lift": scoring.RISK_LIFT_SQL, "risk_impact": scoring.RISK_IMPACT_SQL,
+    "confidence_histogram": scoring.CONFIDENCE_HISTOGRAM_SQL, "risk_browse": scoring.RISK_BROWSE_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_tables_match_sql(spark, folder):
+    root = data_dir(folder)
+    index = dashboard.dashboard_tables(spark, root).collect()
+    assert {r.tab for r in index} == {"overview", "scanner", "trend", "returns"}
+    assert {r.table_name for r in index} == set(DASHBOARD_SQL)
+    for r in index:
+        table = spark.read.parquet(r.path)
+        assert table.count() == r.rows, r.table_name
+        assert_same_rows(table.drop("gold_processed_at"), root, DASHBOARD_SQL[r.table_name])

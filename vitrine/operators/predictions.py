@@ -48,10 +48,24 @@ def argmax_scoring(scored: DataFrame) -> DataFrame:
                          F.col("p").alias("confidence"), "correct")
 
 
+def pair_counts(scored: DataFrame) -> DataFrame:
+    """Scorings per true and predicted label (``n``), known labels or not.
+
+    The figures below take these few rows in place of the scorings, with the same result.
+    """
+    return scored.groupBy("true_label", "predicted_label", "correct").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _count(rows: DataFrame, condition: Column | None = None) -> Column:
+    """How many scorings there are, or meet a condition; a row of ``pair_counts`` stands for ``n``."""
+    if "n" not in rows.columns:
+        return F.count(F.lit(1) if condition is None else F.when(condition, 1))
+    return F.coalesce(F.sum(F.col("n") if condition is None else F.when(condition, F.col("n"))), F.lit(0))
+
+
 def prediction_kpis(scored: DataFrame) -> DataFrame:
     """Labelled scorings, correct, wrong and accuracy, in one row."""
-    kpis = labelled(scored).agg(F.count(F.lit(1)).alias("total"),
-                                F.count(F.when(F.col("correct"), 1)).alias("correct"))
+    kpis = labelled(scored).agg(_count(scored).alias("total"), _count(scored, F.col("correct")).alias("correct"))
     return kpis.select("total", "correct", (F.col("total") - F.col("correct")).alias("wrong"),
                        F.try_divide(F.col("correct"), F.col("total")).cast("double").alias("accuracy"))
 
@@ -59,15 +73,13 @@ def prediction_kpis(scored: DataFrame) -> DataFrame:
 def per_class_accuracy(scored: DataFrame) -> DataFrame:
     """Accuracy per true label, weakest first."""
     per = (labelled(scored).groupBy("true_label")
-           .agg(F.count(F.lit(1)).alias("total"),
-                F.count(F.when(F.col("correct"), 1)).alias("correct")))
+           .agg(_count(scored).alias("total"), _count(scored, F.col("correct")).alias("correct")))
     return (per.withColumn("accuracy", (F.col("correct") / F.col("total")).cast("double"))
             .orderBy("accuracy", "true_label"))
 
 
 def _pair_counts(scored: DataFrame) -> DataFrame:
-    return labelled(scored).groupBy("true_label", "predicted_label").agg(
-        F.count(F.lit(1)).alias("n"))
+    return labelled(scored).groupBy("true_label", "predicted_label").agg(_count(scored).alias("n"))
 
 
 def confusion_counts(scored: DataFrame) -> DataFrame:
@@ -104,14 +116,14 @@ def confusion_wide(scored: DataFrame, class_names: list[str]) -> DataFrame:
 def prediction_distribution(scored: DataFrame) -> DataFrame:
     """Rows per predicted class, most frequent first (every scoring counts)."""
     return (scored.where(F.col("predicted_label").isNotNull())
-            .groupBy("predicted_label").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("predicted_label").agg(_count(scored).alias("n"))
             .orderBy(F.col("n").desc(), F.col("predicted_label")))
 
 
 def top_misclassified_pairs(scored: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent wrong (true, predicted) pairs with a display label."""
     wrong = labelled(scored).where(~F.col("correct"))
-    pairs = wrong.groupBy("true_label", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
+    pairs = wrong.groupBy("true_label", "predicted_label").agg(_count(scored).alias("n"))
     return (pairs.orderBy(F.col("n").desc(), F.col("true_label"), F.col("predicted_label"))
             .limit(n)
             .select("true_label", "predicted_label",
