@@ -6,6 +6,7 @@ All texts, credentials and pages here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import time
@@ -14,6 +15,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitrine.llm import (html_text, lines, near_copies, packing, pieces, quality, secrets, shards, topk,
@@ -294,6 +296,19 @@ def test_top_products(spark):
     assert topk.top_products(frame.limit(0), frame.vec_id % 50 == 0, k=5).count() == 0
 
 
+def test_top_products_of_very_large_components(spark):
+    """Scores near the largest 64-bit integer are exact, also where floating point cannot tell them apart."""
+    rows = [(k, [1e7 if k % 3 else -1e7, 1e7 + k / 64]) for k in range(40)]
+    impacts = {k: [math.floor(256 * x) for x in v] for k, v in rows}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = topk.top_products(table, F.col("vec_id") % 10 == 0, k=3).collect()
+    expected = []
+    for q in range(0, 40, 10):
+        scores = sorted((-sum(a * b for a, b in zip(impacts[q], impacts[k])), k) for k in impacts if k != q)
+        expected += [(q, rank, k, -score) for rank, (score, k) in enumerate(scores[:3], 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_page_text(spark):
     page = """<html><head><title>No</title><style>p{}</style></head><body><header><h1>Site</h1></header>
       <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies, yes.</div>

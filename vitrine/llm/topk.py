@@ -47,12 +47,15 @@ def best_in_block(queries: np.ndarray, query_rows: np.ndarray, impacts: np.ndarr
     scores = np.zeros((len(queries), len(impacts)))
     up, down = np.maximum(queries, 0).sum(1), np.minimum(queries, 0).sum(1)
     possible = np.ones(scores.shape, bool)
+    # What floating point can be wrong by: nothing to speak of, unless components are very large.
+    largest = float(np.abs(impacts).max(initial=0))
+    slack = np.abs(queries).astype(float).sum(1) * largest * 2.0 ** -40
     for shift, segment in zip(SEGMENT_SHIFTS, segments):
         scores += queries.astype(float) @ segment.T
         if len(impacts) > k + 1:
             missing = (1 << shift) - 1                           # the most that any component still lacks
             # The query's own row may hold one of the first places.
-            proven = -np.partition(-scores, k, axis=1)[:, k] + missing * down
+            proven = -np.partition(-scores, k, axis=1)[:, k] + missing * down - 2 * slack
             possible = scores + (missing * up)[:, None] >= proven[:, None]
             if possible.mean() <= FEW:
                 break
@@ -78,7 +81,7 @@ def _packed(rows: DataFrame, count: int) -> DataFrame:
             flat = table["impacts"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_pylist([{
                 "row": table["row"].to_numpy().tobytes(), "vec_id": table["vec_id"].to_numpy().tobytes(),
-                "impacts": flat.astype("<i4").tobytes()}])
+                "impacts": flat.astype("<i8").tobytes()}])
 
     blocks = rows.repartition(max(1, -(-count // BLOCK_ROWS)))
     return blocks.mapInArrow(pack, "row binary, vec_id binary, impacts binary")
@@ -117,7 +120,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, id_column: str =
             for pair in batch.to_pylist():
                 row, ids, query_row, query_id = (
                     np.frombuffer(pair[c], np.int64) for c in ("row", "vec_id", "query_row", "query_id"))
-                known, query = (np.frombuffer(pair[c], "<i4").astype(np.int64).reshape(n, width)
+                known, query = (np.frombuffer(pair[c], "<i8").reshape(n, width)
                                 for c, n in (("impacts", len(row)), ("query", len(query_row))))
                 segments = [s.astype(float) for s in impact_segments(known)]
                 for at in range(0, len(query), _QUERIES_AT_ONCE):
