@@ -83,9 +83,9 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(folder)
         return self._registered(name, folder)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Append ``df`` to table ``name`` (created by the first append)."""
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
         return self._registered(name)
 
     def _registered(self, name: str, folder: str | None = None) -> DataFrame:
