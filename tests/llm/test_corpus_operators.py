@@ -298,7 +298,7 @@ def test_top_products(spark):
 
 def test_top_products_of_very_large_components(spark):
     """Scores near the largest 64-bit integer are exact, also where floating point cannot tell them apart."""
-    rows = [(k, [1e7 if k % 3 else -1e7, 1e7 + k / 64]) for k in range(40)]
+    rows = [(k, [7e6 if k % 3 else -7e6, 7e6 + k / 64]) for k in range(40)]
     impacts = {k: [math.floor(256 * x) for x in v] for k, v in rows}
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = topk.top_products(table, F.col("vec_id") % 10 == 0, k=3).collect()
