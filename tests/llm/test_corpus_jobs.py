@@ -58,3 +58,25 @@ def test_pipeline_stages(spark, sf0001):
     assert not any(secret_spans(r.text or "") for r in docs.collect())
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_stages_with_odd_tables(spark):
+    """Every stage takes an empty table, missing values, repeated rows and columns named like its own."""
+    import corpus_pipeline
+
+    good = " ".join(f"word{k}" for k in range(40))
+    rows = [(1, good, "en", None, 40), (1, good, "en", None, 40), (2, None, None, "host", None), (3, "", "en", "host", 0),
+            (None, good + " more", "en", "host", 5), (4, "x" * 100_000, "en", "host", 100_000)]
+    rows = [(*row, "r", 7, 8, "s", 9) for row in rows]
+    columns = ("doc_id long, text string, lang string, source string, n_chars long, row string, piece int, n int, "
+               "`group` string, kept int")
+    table = spark.createDataFrame(rows, columns)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, table.limit(0), "").count() == 0, name
+        result = stage(spark, table, "")
+        assert result.columns == table.columns, name
+        texts = {r.text for r in result.collect()}
+        assert good in texts or good + " more" in texts, name
+    packed = corpus_pipeline.STAGES[-1][1]
+    assert packed(spark, table.limit(0), "").count() == 0
+    assert packed(spark, table, "").count() >= len(rows)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import time
 import zlib
@@ -82,6 +83,17 @@ def test_bad_hosts_are_turned_down_but_small_ones_get_the_benefit_of_the_doubt(s
     assert {r.host for r in judged.where("host_failed").collect()} == {"bad"}
 
 
+def test_good_documents_of_a_bad_host_are_dropped(spark):
+    """Good texts fall with their host, those of other hosts and of none stay."""
+    rows = [(k, PROSE + str(k) if k % 20 == 0 else "short", "bad") for k in range(200)]
+    rows += [(1000 + k, " ".join(f"word{k * j}" for j in range(30)), "good" if k % 2 else None) for k in range(100)]
+    rows = [(k, " ".join(f"own{k}x{j}" for j in range(30)) if text.startswith(PROSE) else text, host) for k, text, host in rows]
+    judged = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.row.source for r in judged if r.host_failed} == {"bad"}
+    assert sum(not r.base_failed and not r.kept for r in judged) == 10
+    assert {r.row.doc_id for r in judged if r.kept} == {r.row.doc_id for r in judged if r.row.doc_id >= 1000 and not r.base_failed}
+
+
 def test_shared_lines_go(documents, no_documents):
     def key(line: str) -> str:
         return line.strip(" \t\n\x0b\x0c\r").translate(FOLD)
@@ -170,6 +182,23 @@ def test_credentials(documents, no_documents):
     assert secrets.redact_secrets(no_documents).count() == 0
 
 
+def test_credentials_of_random_texts():
+    """The keyword pass finds what searching the whole text for each pattern finds. All texts are made up."""
+    plain = [("assign", re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
+              lambda m: len(m[1]) >= 6),
+             ("access", re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20),
+             ("hex", re.compile(r"[0-9a-f]+"), lambda m: len(m[0]) >= 24)]
+    parts = ["password", "PassWd", "secret", "ToKen", "api_key", "apikey", "API_", "key", "=", ":", " ", "'", '"', "abc", "abcdef",
+             "AKIA", "A" * 9, "Z9" * 8, "0f" * 6, "deadbeef" * 3, "İ", "é", "ſecret", "toKen", "\n", "\t", ".", "-"]
+    draw, order = random.Random(7), [name for name, _, _ in plain]
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 14)))
+        expected = [(m.start(), order.index(name), m.end()) for name, pattern, valid in plain
+                    for m in pattern.finditer(text) if valid(m)]
+        found = [span for span in secrets.secret_spans(text) if span[0] in order]
+        assert found == [(order[k], start, end) for start, k, end in sorted(expected)], text
+
+
 def test_packing(documents, no_documents):
     import tokenizers
     folder = os.environ["TOKENIZER_DIR"]
