@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,24 @@ def test_risk_flags_each_once(spark, tmp_path):
     review = {r.score_id: (r.predicted_label, r.return_risk)
               for r in spark.read.parquet(str(tmp_path / "review")).collect()}
     assert review == {1: ("c1", "Medium"), 2: ("c0", "High"), 3: ("c0", "High")}
+
+
+def test_conflicting_scans_alert_once_in_any_order(spark, tmp_path):
+    """Made-up scans of two products: late ones, copies, ties, and pairs exactly an hour apart."""
+    rng = random.Random(5)
+    hour = dt.timedelta(hours=1)
+    start = dt.datetime(2025, 10, 6, 8, tzinfo=UTC)
+    scans = [(k, "run", k, 1 + k % 2, None, rng.choice(["Boot", "Boot", "Boot", "Scarf"]), 0.9, 1.0, at, at)
+             for k in range(160) for at in [start + rng.randrange(300) * hour / 4]]
+    expected = {s[0] for s in scans if any(
+        o[3] == s[3] and o[5] != s[5] and s[8] - hour <= o[8] <= s[8] for o in scans)}
+    assert 10 < len(expected) < 150
+    arrivals = scans + rng.sample(scans, 30)
+    rng.shuffle(arrivals)
+    for i in range(3):
+        spark.createDataFrame(arrivals[i::3], SCAN_EVENTS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "scans" / f"wave_{i}"))
+        jobs.alert_conflicting_scans(spark, f"{tmp_path}/scans/*/*.parquet", str(tmp_path / "alerts"), str(tmp_path / "ck"))
+    alerts = spark.read.parquet(str(tmp_path / "alerts")).collect()
+    by_id = {s[0]: (s[0], s[3], s[5], s[8].replace(tzinfo=None)) for s in scans}
+    assert sorted((r.scan_id, r.item_id, r.predicted_label, r.scanned_at.replace(tzinfo=None)) for r in alerts) == [
+        by_id[k] for k in sorted(expected)]

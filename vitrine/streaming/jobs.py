@@ -1,4 +1,4 @@
-"""Streaming jobs: feed ingest, distinct scans, scan figures, weekly demand, risk flags.
+"""Streaming jobs: feed ingest, distinct scans, scan figures, weekly demand, risk flags, conflicting scans.
 
 By default each function starts one ``availableNow`` run over the files that
 have arrived, waits for it and returns None; calling it again later resumes
@@ -17,6 +17,7 @@ from vitrine.functions.tiers import return_risk
 from vitrine.functions.vectors import top_position, top_value
 from vitrine.schemas import MODEL_SCORES_SCHEMA, SCAN_EVENTS_SCHEMA
 from vitrine.sources.feed import stream_feed_folder
+from vitrine.streaming.conflicts import conflicting_scans
 from vitrine.streaming.epochs import epoch_writer
 
 # Hour windows of scan figures and the event-time bound for late scans.
@@ -136,3 +137,11 @@ def flag_risky_scorings(spark: SparkSession, path_glob: str, classes: DataFrame,
     scores = spark.readStream.schema(MODEL_SCORES_SCHEMA).parquet(path_glob)
     return _run(risk_flags(scores, classes).writeStream.format("parquet")
                 .option("path", review_path).outputMode("append"), checkpoint, every)
+
+
+def alert_conflicting_scans(spark: SparkSession, path_glob: str, alert_path: str, checkpoint: str,
+                            every: str | None = None) -> StreamingQuery | None:
+    """Append an alert for each scan that contradicts one of the hour before, each once."""
+    alerts = conflicting_scans(read_scan_stream(spark, path_glob))
+    return _run(alerts.writeStream.format("parquet").option("path", alert_path)
+                .outputMode("append"), checkpoint, every)
