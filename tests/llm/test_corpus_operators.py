@@ -256,6 +256,20 @@ def test_piece_transducer_agrees_with_the_model(spark, documents, no_documents):
     assert no_documents.select(pieces.encode_pieces(no_documents.text, path)).count() == 0
 
 
+def test_models_that_would_be_read_wrongly_are_refused():
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        content = file.read()
+    pieces.check_kind(content)
+    for part, setting, value in (("trainer_spec", "model_type", 1), ("trainer_spec", "byte_fallback", False),
+                                 ("normalizer_spec", "precompiled_charsmap", b"x"),
+                                 ("normalizer_spec", "remove_extra_whitespaces", True)):
+        model = ModelProto.FromString(content)
+        setattr(getattr(model, part), setting, value)
+        with pytest.raises(ValueError):
+            pieces.check_kind(model.SerializeToString())
+
+
 def test_shards(documents, no_documents):
     rows = shards.assign_shards(documents, shards=5).collect()
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter(

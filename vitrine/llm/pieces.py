@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from vitrine.llm.words import small_batches
 
@@ -29,11 +30,26 @@ _REMEMBERED_CHARS = 1_500_000
 _RUN = regex.compile(rf"{BLANK}*(?:\p{{L}}+|\p{{Nd}}+|[^\p{{L}}\p{{Nd}}{BLANK}]+)|{BLANK}+")
 
 
+def check_kind(model: bytes) -> None:
+    """Raise unless a model merges pairs, falls back to bytes, and leaves text as it is but for a blank in front."""
+    spec = ModelProto.FromString(model)
+    trained, text = spec.trainer_spec, spec.normalizer_spec
+    if trained.model_type != trained.BPE or not trained.byte_fallback:
+        raise ValueError("only byte-pair models with byte fallback can be compiled")
+    if (text.precompiled_charsmap or text.remove_extra_whitespaces or not text.add_dummy_prefix
+            or not text.escape_whitespaces or trained.treat_whitespace_as_suffix):
+        raise ValueError("models that normalise text cannot be compiled")
+
+
 class PieceTransducer:
-    """A byte-pair model with byte fallback, compiled from its file."""
+    """A byte-pair model with byte fallback, compiled from its file.
+
+    Models that choose pieces in another way, or change characters first, are refused.
+    """
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
+        check_kind(model.serialized_model_proto())
         ids = range(model.vocab_size())
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in ids]
