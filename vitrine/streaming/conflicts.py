@@ -1,9 +1,9 @@
 """Products that scanners gave different classes within an hour, found while scans stream in.
 
-Scans are kept per product and hour. Each scan also visits the next hour, whose scans
-it can contradict, so that every comparison happens within one key and a product with
-very many scans is spread over as many tasks as it has hours. A timer forgets an hour
-once no scan can arrive for it any more.
+Scans are kept per product and shift of six hours. Those of a shift's last hour also visit
+the next one, whose scans they can contradict, so that every comparison happens within one
+key, and a product with very many scans is spread over as many keys as it has shifts. A
+timer forgets a shift once no scan can arrive for it any more.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 SPAN_SECONDS = 3600
+SHIFT_SECONDS = 6 * 3600
 # A scan is dropped if it is as old as the bound; the second more keeps those that are just as old.
 LATE_BOUND = "14 days 1 second"
 
@@ -36,19 +37,19 @@ def contradicted(times: np.ndarray, labels: np.ndarray, span: int) -> np.ndarray
 
 
 def _new_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alerts that the new scans of a product's hour raise, for themselves and for scans read before."""
+    """Alerts that the new scans of a product's shift raise, for themselves and for scans read before."""
     if state.hasTimedOut:
         state.remove()
         return
-    item_id, hour = (int(k) for k in key)
+    item_id, shift = (int(k) for k in key)
     columns = ["scan_id", "at", "predicted_label"]
     known = [pd.DataFrame(dict(zip([*columns, "alerted"], state.get)))] if state.exists else []
     scans = pd.concat(known + [batch[columns].assign(alerted=False) for batch in batches]).drop_duplicates("scan_id")
     span = SPAN_SECONDS * 1_000_000
     at, told = scans["at"].to_numpy(np.int64), scans["alerted"].to_numpy(bool)
-    new = contradicted(at, scans["predicted_label"].to_numpy(), span) & (at // span == hour) & ~told
+    new = contradicted(at, scans["predicted_label"].to_numpy(), span) & (at // (SHIFT_SECONDS * 1_000_000) == shift) & ~told
     state.update((scans["scan_id"].tolist(), at.tolist(), scans["predicted_label"].tolist(), (told | new).tolist()))
-    state.setTimeoutTimestamp((hour + 1) * SPAN_SECONDS * 1000)
+    state.setTimeoutTimestamp((shift + 1) * SHIFT_SECONDS * 1000)
     if new.any():
         yield scans.loc[new, ["scan_id", "predicted_label", "at"]].assign(item_id=item_id)[
             ["scan_id", "item_id", "predicted_label", "at"]]
@@ -60,11 +61,12 @@ def conflicting_scans(scans: DataFrame, late_bound: str = LATE_BOUND) -> DataFra
     Copies of a scan count once. A late scan can raise its own alert and those of scans
     already read. Scans without a product, label or time raise none.
     """
-    hour = F.floor(F.unix_micros("scanned_at") / (SPAN_SECONDS * 1_000_000)).cast("long")
+    at = F.unix_micros("scanned_at")
+    shifts = [F.floor((at + ahead * 1_000_000) / (SHIFT_SECONDS * 1_000_000)).cast("long") for ahead in (0, SPAN_SECONDS)]
     known = scans.where("item_id IS NOT NULL AND predicted_label IS NOT NULL AND scanned_at IS NOT NULL")
     visits = known.withWatermark("scanned_at", late_bound).select(
-        "scan_id", "item_id", "predicted_label", "scanned_at", F.unix_micros("scanned_at").alias("at"),
-        F.explode(F.array(hour, hour + 1)).alias("hour"))
-    alerts = visits.groupBy("item_id", "hour").applyInPandasWithState(
+        "scan_id", "item_id", "predicted_label", "scanned_at", at.alias("at"),
+        F.explode(F.array_distinct(F.array(*shifts))).alias("shift"))
+    alerts = visits.groupBy("item_id", "shift").applyInPandasWithState(
         _new_alerts, _ALERT, _KEPT, "append", GroupStateTimeout.EventTimeTimeout)
     return alerts.select("scan_id", "item_id", "predicted_label", F.timestamp_micros("at").alias("scanned_at"))
