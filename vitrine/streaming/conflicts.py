@@ -1,72 +1,68 @@
 """Products that scanners gave different classes within an hour, found while scans stream in.
 
-Scans are kept per product and shift of six hours. Those of a shift's last hour also visit
-the next one, whose scans they can contradict, so that every comparison happens within one
-key, and a product with very many scans is spread over as many keys as it has shifts. A
-timer forgets a shift once no scan can arrive for it any more.
+Each micro-batch is looked at together with the scans of the last 14 days, which are kept
+beside the stream's progress in two folders in turn: a batch reads what the one before it
+wrote, so that repeating it after a stop gives the same alerts. Older scans are forgotten.
+
+Scans are compared per product and shift of six hours. Those of a shift's last hour also
+visit the next one, whose scans they can contradict, so that a product with very many
+scans is spread over as many tasks as it has shifts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, Window, functions as F
 
-SPAN_SECONDS = 3600
+SPAN = "INTERVAL 1 HOUR"
 SHIFT_SECONDS = 6 * 3600
-# A scan is dropped if it is as old as the bound; the second more keeps those that are just as old.
-LATE_BOUND = "14 days 1 second"
+# Scans may arrive this much later than the latest one read.
+LATE_BOUND = "INTERVAL 14 DAYS"
 
-_ALERT = "scan_id long, item_id long, predicted_label string, at long"
-_KEPT = "scan_ids array<long>, times array<long>, labels array<string>, alerted array<boolean>"
+_SCAN = ["scan_id", "item_id", "predicted_label", "scanned_at"]
 
 
-def contradicted(times: np.ndarray, labels: np.ndarray, span: int) -> np.ndarray:
-    """Which scans follow one with another label at the same time or at most ``span`` later."""
-    found = np.zeros(len(times), bool)
-    for label in set(labels):
-        own = labels == label
-        others = np.sort(times[~own])
-        if len(others):
-            before = np.searchsorted(others, times[own], side="right")
-            found[own] = (before > 0) & (others[before - 1] >= times[own] - span)
-    return found
+def contradicted(scans: DataFrame) -> DataFrame:
+    """Add ``conflict``: whether the product got another class at the same time or up to an hour before.
 
+    Scans of one product and moment are looked at together. The latest moment with
+    another class is the one before the product's class last changed.
+    """
+    def shift(at):
+        return F.floor(F.unix_seconds(at) / SHIFT_SECONDS)
 
-def _new_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alerts that the new scans of a product's shift raise, for themselves and for scans read before."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    item_id, shift = (int(k) for k in key)
-    columns = ["scan_id", "at", "predicted_label"]
-    known = [pd.DataFrame(dict(zip([*columns, "alerted"], state.get)))] if state.exists else []
-    scans = pd.concat(known + [batch[columns].assign(alerted=False) for batch in batches]).drop_duplicates("scan_id")
-    span = SPAN_SECONDS * 1_000_000
-    at, told = scans["at"].to_numpy(np.int64), scans["alerted"].to_numpy(bool)
-    new = contradicted(at, scans["predicted_label"].to_numpy(), span) & (at // (SHIFT_SECONDS * 1_000_000) == shift) & ~told
-    state.update((scans["scan_id"].tolist(), at.tolist(), scans["predicted_label"].tolist(), (told | new).tolist()))
-    state.setTimeoutTimestamp((shift + 1) * SHIFT_SECONDS * 1000)
-    if new.any():
-        yield scans.loc[new, ["scan_id", "predicted_label", "at"]].assign(item_id=item_id)[
-            ["scan_id", "item_id", "predicted_label", "at"]]
+    at = F.col("scanned_at")
+    rest = [c for c in scans.columns if c not in ("item_id", "scanned_at")]
+    moments = (scans.withColumn("_shift", F.explode(F.array_distinct(F.array(shift(at), shift(at + F.expr(SPAN))))))
+               .groupBy("item_id", "_shift", "scanned_at")
+               .agg(F.min("predicted_label").alias("_first"), F.max("predicted_label").alias("_last"),
+                    F.collect_list(F.struct(*rest)).alias("_scans")))
+    in_order = Window.partitionBy("item_id", "_shift").orderBy("scanned_at")
+    changed = (F.lag("_first").over(in_order) != F.col("_first")) | (F.lag("_last").over(in_order) != F.col("_last"))
+    other = F.last("_changed", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    judged = moments.withColumn("_changed", F.when(changed, F.lag("scanned_at").over(in_order))).withColumn(
+        "conflict", (F.col("_first") != F.col("_last")) | F.coalesce(other >= at - F.expr(SPAN), F.lit(False)))
+    return judged.where(F.col("_shift") == shift(at)).select("item_id", "scanned_at", "conflict", F.inline("_scans"))
 
 
-def conflicting_scans(scans: DataFrame, late_bound: str = LATE_BOUND) -> DataFrame:
-    """Each scan once for which the same product got another class up to an hour before.
+def alert_writer(alert_path: str, recent_path: str):
+    """A ``foreachBatch`` function that writes the alerts each micro-batch raises to its own epoch folder.
 
     Copies of a scan count once. A late scan can raise its own alert and those of scans
     already read. Scans without a product, label or time raise none.
     """
-    at = F.unix_micros("scanned_at")
-    shifts = [F.floor((at + ahead * 1_000_000) / (SHIFT_SECONDS * 1_000_000)).cast("long") for ahead in (0, SPAN_SECONDS)]
-    known = scans.where("item_id IS NOT NULL AND predicted_label IS NOT NULL AND scanned_at IS NOT NULL")
-    visits = known.withWatermark("scanned_at", late_bound).select(
-        "scan_id", "item_id", "predicted_label", "scanned_at", at.alias("at"),
-        F.explode(F.array_distinct(F.array(*shifts))).alias("shift"))
-    alerts = visits.groupBy("item_id", "shift").applyInPandasWithState(
-        _new_alerts, _ALERT, _KEPT, "append", GroupStateTimeout.EventTimeTimeout)
-    return alerts.select("scan_id", "item_id", "predicted_label", F.timestamp_micros("at").alias("scanned_at"))
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        scans = batch.select(*_SCAN).dropna().withColumn("alerted_in", F.lit(None).cast("long"))
+        if epoch_id:
+            recent = spark.read.schema(scans.schema).parquet(f"{recent_path}/{(epoch_id - 1) % 2}")
+            oldest = recent.agg(F.max("scanned_at") - F.expr(LATE_BOUND)).scalar()
+            in_time = F.col("scanned_at") >= F.coalesce(oldest, F.col("scanned_at"))
+            still_needed = F.col("scanned_at") >= oldest - F.expr(SPAN)
+            scans = scans.where(in_time).unionByName(recent.where(still_needed))
+        once = scans.groupBy(*_SCAN).agg(F.max("alerted_in").alias("alerted_in"))
+        told = F.coalesce("alerted_in", F.when(F.col("conflict"), F.lit(epoch_id).cast("long")))
+        seen = f"{recent_path}/{epoch_id % 2}"
+        contradicted(once).select(*_SCAN, told.alias("alerted_in")).write.mode("overwrite").parquet(seen)
+        alerts = spark.read.schema(scans.schema).parquet(seen).where(F.col("alerted_in") == epoch_id).select(*_SCAN)
+        alerts.write.mode("overwrite").parquet(f"{alert_path}/epoch={epoch_id:012d}")
+    return write

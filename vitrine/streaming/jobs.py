@@ -17,7 +17,7 @@ from vitrine.functions.tiers import return_risk
 from vitrine.functions.vectors import top_position, top_value
 from vitrine.schemas import MODEL_SCORES_SCHEMA, SCAN_EVENTS_SCHEMA
 from vitrine.sources.feed import stream_feed_folder
-from vitrine.streaming.conflicts import conflicting_scans
+from vitrine.streaming.conflicts import alert_writer
 from vitrine.streaming.epochs import epoch_writer
 
 # Hour windows of scan figures and the event-time bound for late scans.
@@ -141,7 +141,6 @@ def flag_risky_scorings(spark: SparkSession, path_glob: str, classes: DataFrame,
 
 def alert_conflicting_scans(spark: SparkSession, path_glob: str, alert_path: str, checkpoint: str,
                             every: str | None = None) -> StreamingQuery | None:
-    """Append an alert for each scan that contradicts one of the hour before, each once."""
-    alerts = conflicting_scans(read_scan_stream(spark, path_glob))
-    return _run(alerts.writeStream.format("parquet").option("path", alert_path)
-                .outputMode("append"), checkpoint, every)
+    """Write an alert for each scan that contradicts one of the hour before, each once, in per-epoch folders."""
+    writer = alert_writer(alert_path, f"{checkpoint}/recent_scans")
+    return _run(read_scan_stream(spark, path_glob).writeStream.foreachBatch(writer), checkpoint, every)
