@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import numpy as np
 from pyspark.sql import functions as F
 
-from vitrine.operators.images import prepare_images, prepare_uploads
+from vitrine.operators.images import prepare_images, prepare_uploads, stretched
 from vitrine.plans import models, runs
 from vitrine.session import run_folder
 from vitrine.sinks.warehouse import Warehouse
@@ -69,3 +70,12 @@ def test_saved_image_model_is_not_trained_again(spark, sf0001, monkeypatch):
     for _ in range(2):
         predictions = models.image_predictions_refresh(spark, sf0001, tables, saved).count()
     assert tables.read("image_predictions").count() == predictions > 0
+
+
+def test_stretching_works_on_flat_arrays():
+    """Made-up pictures: one without pixels, one of 1 x 1, one of the models' own size."""
+    own = list(range(784))
+    pixels = pa.array([None, [7], own], pa.list_(pa.int32()))
+    sizes = [pa.array(v, pa.int32()) for v in ([None, 1, 28], [None, 1, 28], [None, 1, 1])]
+    missing, even, same = next(stretched.func(iter([(pixels, *sizes)]))).to_pylist()
+    assert missing is None and np.allclose(even, 7) and np.allclose(same, own)
