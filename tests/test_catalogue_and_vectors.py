@@ -1,7 +1,12 @@
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from comparisons import assert_same_rows, data_dir, oracle_rows
+from vitrine.operators import similarity
 from vitrine.plans import catalogue, dashboard, medallion, scans, scoring, vectors
 
 CASES = [
@@ -54,6 +59,19 @@ def test_blocked_search_uses_many_blocks(spark, sf001):
         [(r.query_id, r.rank, r.neighbour_id) for r in sorted(one_block, key=key)]
 
 
+def test_memory_of_a_full_block_is_bounded():
+    def block(n):
+        return pd.DataFrame({"id": np.arange(n), "vec": list(np.random.default_rng(n).normal(size=(n, 4)))})
+
+    queries, catalogue = block(256), block(similarity.DEFAULT_BLOCK_ROWS)
+    tracemalloc.start()
+    found = similarity._top_k_kernel(5)(queries, catalogue)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 256 * 5
+    assert peak < 150e6, peak
+
+
 def test_scanner_and_returns_runs(spark, sf001):
     from vitrine.plans import runs
     scan = runs.scan_batch_append(spark, sf001)
