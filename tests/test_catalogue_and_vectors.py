@@ -59,6 +59,38 @@ def test_blocked_search_uses_many_blocks(spark, sf001):
         [(r.query_id, r.rank, r.neighbour_id) for r in sorted(one_block, key=key)]
 
 
+@pytest.fixture
+def spread(spark):
+    """Shuffled rows stay in several tasks, as those of large tables do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def _random_vectors(spark, n):
+    values = np.random.default_rng(1).normal(size=(n, 8))
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "id long, vec array<float>")
+
+
+def test_search_over_several_tasks_loses_no_vector(spread):
+    found = similarity.exact_neighbours(_random_vectors(spread, 200), 3, block_rows=50).collect()
+    assert len(found) == 600
+    assert all(r.query_id == r.neighbour_id for r in found if r.rank == 1)
+
+
+def test_approximate_search_always_finds_the_vector_itself(spread):
+    found = similarity.approx_neighbours(_random_vectors(spread, 400), 3, probes=2).where("rank = 1").collect()
+    assert sorted(r.query_id for r in found) == list(range(400))
+    assert all(r.query_id == r.neighbour_id for r in found)
+
+
+def test_nearest_cells_are_those_of_the_most_similar_centres(spark):
+    centres = np.array([[1.0, 0.0], [0.0, 5.0], [1.0, 1.0]])
+    rows = spark.createDataFrame([(1, [3.0, 0.1]), (2, [0.1, 1.0])], "id long, vec array<float>")
+    found = rows.select("id", similarity.nearest_cells(centres, 2)("vec").alias("cells")).orderBy("id").collect()
+    assert [r.cells for r in found] == [[0, 2], [1, 2]]
+
+
 def test_memory_of_a_full_block_is_bounded():
     def block(n):
         return pd.DataFrame({"id": np.arange(n), "vec": list(np.random.default_rng(n).normal(size=(n, 4)))})
