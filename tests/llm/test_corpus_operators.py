@@ -11,9 +11,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -429,3 +431,17 @@ def test_deeply_nested_pages_take_no_longer_than_flat_ones():
     html_text.main_text("<div>" * 20_000 + "<p>Text, and text." * 20 + "</span>" * 20_000)
     html_text.main_text(("<div class=ad>" + "long text, " * 12) * 5_000)
     assert time.process_time() - started < 20
+
+
+def test_frequent_tokens_are_counted_in_little_memory():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 22, 2000).astype(np.uint64) ** 2 // (1 << 22)) for _ in range(500)]
+    tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+    tracemalloc.start()
+    found, n = near_copies.frequent_tokens(sets, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == tokens[counts >= 4].tolist() and n.tolist() == counts[counts >= 4].tolist()
+    assert peak < 2.5 * sum(s.nbytes for s in sets)
+    assert near_copies.frequent_tokens(sets[:2], 4)[0].tolist() == []
+    assert near_copies.frequent_tokens([np.zeros(0, np.uint64)], 4)[0].tolist() == []

@@ -58,13 +58,23 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.unique(found[bounds[i]:bounds[i + 1]])
 
 
+def frequent_tokens(sets: list[np.ndarray], least: int = COMMON_IN_BATCH) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that at least ``least`` of the sets hold, sorted, and in how many they are.
+
+    Sorted in place: most tokens are rare, and counting them all takes several times the memory.
+    """
+    tokens = np.concatenate(sets)
+    tokens.sort()
+    often = np.unique(tokens[least - 1:][tokens[least - 1:] == tokens[:len(tokens) - least + 1]])
+    return often, np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
+
+
 def _common_tokens(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Tokens that many documents share, sorted, and the order of magnitude of their counts."""
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-            tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            return pa.RecordBatch.from_pydict({"token": tokens[often].view(np.int64), "n": counts[often]})
+            tokens, counts = frequent_tokens(sets)
+            return pa.RecordBatch.from_pydict({"token": tokens.view(np.int64), "n": counts})
 
         sets, held = [], 0
         for texts in small_batches(batch["text"] for batch in batches):
