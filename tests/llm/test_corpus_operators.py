@@ -163,6 +163,27 @@ def test_near_copies_are_compared_by_whole_hashes(spark):
     assert _multiset(found.collect()) == _groups(rows)
 
 
+def test_sketches_rule_out_most_pairs_but_no_link(spark):
+    """Sets of sizes on both sides of a power of two, so that their sketches differ in length."""
+    rng = np.random.default_rng(5)
+    sets, pairs = [], []
+    for k in range(200):
+        base = rng.integers(0, 1 << 64, 600, np.uint64)
+        n = 460 + k % 100
+        kept = n if k % 2 else int(n * rng.uniform(0.75, 1))
+        sets += [np.unique(base[:n]), np.unique(np.r_[base[:kept], rng.integers(0, 1 << 64, k % 3, np.uint64)])]
+        pairs += [(2 * k, 2 * k + 1), (2 * k + 1, 2 * k), (2 * k, 2 * k - 1)][:3 if k else 2]
+    lengths = [len(near_copies.sketch(s)) for s in sets]
+    assert {(lengths[a] > lengths[b]) - (lengths[a] < lengths[b]) for a, b in pairs} == {-1, 0, 1}
+    shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+    near = {p for p, both in shared.items() if 180 * both >= 80 * (len(sets[p[0]]) + len(sets[p[1]]))}
+    table = spark.createDataFrame([(k, near_copies.sketch(s).tolist()) for k, s in enumerate(sets)],
+                                  "set_id long, sketch array<long>")
+    asked = spark.createDataFrame([(a, b, len(sets[a]), len(sets[b])) for a, b in pairs], "a long, b long, n long, m long")
+    left = {(r.a, r.b) for r in near_copies.perhaps_near(asked, table, 80).collect()}
+    assert near <= left and not {p for p, both in shared.items() if not both} & left
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = near_copies.one_per_group(documents)
     assert kept.columns == documents.columns

@@ -2,20 +2,19 @@
 
 Two such sets must share one of their rarest tokens, if each names a fifth of its
 tokens and one more. Documents that name the same token are compared one by one,
-unless its places in their lists show that they cannot overlap enough. They are
-gathered into groups as links between them are proven, and members of one group
-are not compared again.
+unless its places in their lists, or short sketches of both sets, show that they
+cannot overlap enough. They are gathered into groups as links between them are
+proven, and members of one group are not compared again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from vitrine.functions.dimensions import bounded_broadcast
 from vitrine.llm.words import mix, small_batches, text_slices, windows
@@ -31,11 +30,10 @@ MAX_COMMON = 1 << 18
 # Documents per token that are compared with all others of the token in the first pass;
 # later passes take ever more, until every pair is settled.
 FIRST_PIVOTS, MORE_PIVOTS = 2, 64
-# Ids of the sets that must be compared reach every task up to this many; beyond, sets are shuffled.
+# Ids of the texts that must be compared, and groups of sets, reach every task up to this many;
+# beyond, they are shuffled.
 MAX_SENT_IDS = 1_000_000
 _SALTS = 32
-# Sets are compared by this many bits of their hashes first, and by whole hashes if that leaves doubt.
-SHORT_BITS = 32
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -101,15 +99,22 @@ def _set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64)]) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Two to four bits for each token of a set, those marked on which a token falls, as 64-bit integers."""
+    marks = np.zeros(max(64, 1 << (2 * len(tokens) - 1).bit_length()), np.uint8)
+    marks[tokens & np.uint64(len(marks) - 1)] = 1
+    return np.packbits(marks, bitorder="little").view(np.int64)
+
+
 def _profile(common: np.ndarray, magnitude: np.ndarray, min_percent: int):
-    """A function giving a text's set id, set size and the rare tokens that it names."""
+    """A function giving a text's set id, set size, sketch and the rare tokens that it names."""
     kind = StructType([StructField("set_id", LongType()), StructField("n", LongType()),
-                       StructField("named", ArrayType(LongType()))])
+                       StructField("sketch", ArrayType(LongType())), StructField("named", ArrayType(LongType()))])
 
     @F.arrow_udf(kind)
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_batches(batches):
-            ids, sizes, named = [], [], []
+            ids, sizes, sketches, named = [], [], [], []
             for tokens in shingle_sets(texts):
                 n = len(tokens)
                 order = tokens
@@ -120,29 +125,18 @@ def _profile(common: np.ndarray, magnitude: np.ndarray, min_percent: int):
                 needed = -(-min_percent * n // 100)
                 ids.append(_set_id(tokens))
                 sizes.append(n)
+                sketches.append(sketch(tokens))
                 named.append(order[:n - needed + 1 if n else 0].view(np.int64))
             yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(named, pa.list_(pa.int64()))],
-                ["set_id", "n", "named"])
+                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.array(named, pa.list_(pa.int64()))], ["set_id", "n", "sketch", "named"])
 
     return profile
 
 
-@F.arrow_udf(StructType([StructField("set_id", LongType()), StructField("tokens", ArrayType(IntegerType()))]))
-def short_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A text's set id and its set as 32-bit hashes, enough to compare two sets with each other."""
-    for texts in small_batches(batches):
-        ids, tokens = [], []
-        for found in shingle_sets(texts):
-            ids.append(_set_id(found))
-            tokens.append((found >> np.uint64(32)).astype(np.uint32).view(np.int32))
-        yield pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(tokens, pa.list_(pa.int32()))],
-                                         ["set_id", "tokens"])
-
-
 @F.arrow_udf(StructType([StructField("set_id", LongType()), StructField("tokens", ArrayType(LongType()))]))
 def whole_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A text's set id and its set as whole hashes."""
+    """A text's set id and its set."""
     for texts in small_batches(batches):
         sets = list(shingle_sets(texts))
         yield pa.StructArray.from_arrays(
@@ -150,51 +144,51 @@ def whole_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "tokens"])
 
 
-def _surplus(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs with their ``surplus``: 0 or more if the sets overlap enough, and 100 + min_percent for each token."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("ta"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("tb"))
-    same = F.size(F.array_intersect("ta", "tb"))
-    return pairs.join(one, "a").join(two, "b").select(
-        "a", "b", "n", "m", ((100 + min_percent) * same - min_percent * (F.col("n") + F.col("m"))).alias("surplus"))
-
-
-def _doubt(min_percent: int) -> Column:
-    """The surplus that short hashes can be wrong by: their expected collisions and a wide margin."""
-    expected = F.col("n").cast("double") * F.col("m") / 2.0 ** SHORT_BITS
-    return (100 + min_percent) * (2 + expected + 16 * F.sqrt(expected))
-
-
-def _linked(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after joining those with a link between them."""
-    if not links.take(1):
-        return groups
-    edges = links.union(groups.select("set_id", "group").where("set_id != group"))
-    found = connected_components(edges)
-    return stored(groups.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-                  .select("set_id", F.coalesce("component", "group").alias("group")), "groups")
-
-
-def _settled(docs: DataFrame, named: DataFrame, groups: DataFrame, doubtful: list[DataFrame],
-             min_percent: int) -> DataFrame:
-    """The groups after comparing doubtful pairs between them by whole hashes."""
-    if not doubtful:
-        return groups
-    apart = (reduce(DataFrame.union, doubtful).distinct()
-             .join(groups.select(F.col("set_id").alias("a"), F.col("group").alias("ga")), "a")
-             .join(groups.select(F.col("set_id").alias("b"), F.col("group").alias("gb")), "b")
-             .where("ga != gb").select("a", "b", "n", "m"))
-    pairs = stored(apart, "doubtful-pairs")
-    if not pairs.take(1):
-        return groups
+def _enough(shared: Column, min_percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` tokens overlap enough if they share so many."""
+    return (100 + min_percent) * shared >= min_percent * (F.col("n") + F.col("m"))
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs with a column of both sets, as ``of_a`` and ``of_b``."""
+    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("of_a")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col(column).alias("of_b")), "b"))
+
+
+def _missing(one: Column, two: Column) -> Column:
+    """At least so many tokens of one set are not in the other, by their sketches; the first is no shorter."""
+    marks = F.transform(one, lambda x, i: F.bit_count(x.bitwiseAND(F.bitwise_not(two[i % F.size(two)]))))
+    return F.aggregate(marks, F.lit(0), lambda x, y: x + y)
+
+
+def perhaps_near(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Leave out pairs ``a``, ``b`` of ``n`` and ``m`` tokens whose sketches rule out that they overlap enough."""
+    one, two = F.col("of_a"), F.col("of_b")
+    shared = (F.when(F.size(one) >= F.size(two), F.col("n") - _missing(one, two))
+              .otherwise(F.col("m") - _missing(two, one)))
+    return _with_both(pairs, sets, "sketch").where(_enough(shared, min_percent)).select("a", "b", "n", "m")
+
+
+def _links(docs: DataFrame, named: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs that overlap enough. Only the texts of these pairs are turned into sets again."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = (named.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("holder"))
-               .select("holder").distinct())
+    holders = stored(named.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("holder"))
+                     .select("holder").distinct(), "holders")
     texts = docs.join(bounded_broadcast(holders, MAX_SENT_IDS), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
     sets = stored(texts.select(whole_sets("text").alias("s")).select("s.*")
                   .groupBy("set_id").agg(F.first("tokens").alias("tokens")), "whole-sets")
-    links = stored(_surplus(pairs, sets, min_percent).where("surplus >= 0").select("a", "b"), "links")
-    return _linked(groups, links)
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return stored(_with_both(pairs, sets, "tokens").where(_enough(shared, min_percent)).select("a", "b"), "links")
+
+
+def _open(live: DataFrame, groups: DataFrame, done: int) -> DataFrame:
+    """The tokens that sets of several groups name, if more than ``done`` sets are still to be compared with others."""
+    by_token = Window.partitionBy("token")
+    found = live.drop("group").join(bounded_broadcast(groups, MAX_SENT_IDS), "set_id", "left")
+    return (found.withColumn("group", F.coalesce("group", "set_id"))
+            .withColumn("open", F.min("group").over(by_token) != F.max("group").over(by_token))
+            .withColumn("longest", F.max("place").over(by_token))
+            .where(F.col("open") & (F.col("longest") > done + 1)).drop("open", "longest"))
 
 
 def _alike(a: str, b: str, min_percent: int) -> Column:
@@ -223,37 +217,33 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     named = stored(sets, "sets")
     members = named.select("doc_id", "set_id", "n")
 
-    by_token = Window.partitionBy("token")
-    rows = (named.select("set_id", "n", F.posexplode("named").alias("at", "token"))
-            .withColumn("others", F.min("set_id").over(by_token) != F.max("set_id").over(by_token))
-            .where("others").select("token", "set_id", "n", "at").distinct())
-    matrix = stored(rows.withColumn("place", F.row_number().over(by_token.orderBy("set_id"))), "token-groups")
-    wanted = matrix.select("set_id").distinct()
-    tokens = docs.select(short_sets("text").alias("s")).select("s.*").join(
-        bounded_broadcast(wanted, MAX_SENT_IDS), "set_id", "left_semi")
-    tokens = stored(tokens.groupBy("set_id").agg(F.first("tokens").alias("tokens")), "set-tokens")
-
-    groups = stored(wanted.select("set_id", F.col("set_id").alias("group")), "groups")
-    done, upto, doubtful = 0, FIRST_PIVOTS, []
-    while True:
-        live = matrix.join(groups, "set_id")
-        live = stored(live.withColumn("open", F.min("group").over(by_token) != F.max("group").over(by_token))
-                      .withColumn("longest", F.max("place").over(by_token))
-                      .where(F.col("open") & (F.col("longest") > done + 1)).drop("open", "longest"), "open-tokens")
-        if not live.take(1):
-            break
+    # Equal sets stand side by side in this order, and count once.
+    in_order = Window.partitionBy("token").orderBy("set_id")
+    all_sets = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    live = (named.select("set_id", "n", F.posexplode("named").alias("at", "token"))
+            .withColumn("place", F.dense_rank().over(in_order))
+            .withColumn("before", F.lag("set_id").over(in_order))
+            .withColumn("others", F.first("set_id").over(all_sets) != F.last("set_id").over(all_sets))
+            .where("others AND NOT before <=> set_id").select("token", "set_id", "n", "at", "place"))
+    live = stored(live.withColumn("group", F.col("set_id")), "open-tokens")
+    sketches = stored(named.join(live.select("set_id").distinct(), "set_id", "left_semi")
+                      .groupBy("set_id").agg(F.first("sketch").alias("sketch")), "sketches")
+
+    groups = docs.sparkSession.createDataFrame([], "set_id long, group long")   # sets alone in their group are left out
+    done, upto = 0, FIRST_PIVOTS
+    while live.take(1):
         pivots = live.where((F.col("place") > done) & (F.col("place") <= upto)).alias("a")
         pairs = (pivots.join(live.alias("b"), "token")
                  .where("b.place > a.place AND a.group != b.group")
                  .where(_alike("a", "b", min_percent))
                  .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"),
                          F.col("a.n").alias("n"), F.col("b.n").alias("m")).distinct())
-        near = stored(_surplus(pairs, tokens, min_percent).withColumn("doubt", _doubt(min_percent))
-                      .where("surplus >= -doubt"), "near-pairs")
-        doubtful.append(near.where("surplus <= doubt").select("a", "b", "n", "m"))
-        groups = _linked(groups, near.where("surplus > doubt").select("a", "b"))
+        pairs = stored(perhaps_near(pairs, sketches, min_percent), "near-pairs")
+        if pairs.take(1):
+            links = _links(docs, named, pairs, min_percent)
+            groups = connected_components(links.union(groups)).toDF("set_id", "group")
         done, upto = upto, upto * MORE_PIVOTS
-    groups = _settled(docs, named, groups, doubtful, min_percent)
+        live = stored(_open(live, groups, done), "open-tokens")
 
     grouped = members.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     # A group may hold a third of all documents: a salt spreads it over many tasks.
