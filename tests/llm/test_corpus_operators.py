@@ -279,6 +279,23 @@ def test_piece_transducer_agrees_with_the_model(spark, documents, no_documents):
     assert no_documents.select(pieces.encode_pieces(no_documents.text, path)).count() == 0
 
 
+def test_runs_searched_side_by_side_get_the_ids_of_the_model():
+    import random
+
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, own = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceTransducer(path)
+    draw = random.Random(7)
+    # Words made up for the test, of which many need a step back; some have characters without a piece.
+    parts = ["th", "e", "ing", "tion", "ß", "漢", "😀", "00", "1", ".", "\n", "\0", "lich", "ab"]
+    words = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(3000)] + ["x", "ab" * 200]
+    found = own.shortest_paths(["▁" + word for word in words])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == model.encode(words)
+    texts = [" ".join(draw.choices(words, k=20)) for _ in range(50)] + ["", " ", "a  b", "▁ c"]
+    assert [ids.tolist() for ids in own.encode_all(texts)] == model.encode(texts)
+    assert own.encode_all([]) == own.shortest_paths([]) == []
+
+
 def test_models_that_would_be_read_wrongly_are_refused():
     from sentencepiece.sentencepiece_model_pb2 import ModelProto
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:

@@ -9,9 +9,11 @@ cost infinity, and the path of least cost is the model's own segmentation.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,15 @@ from vitrine.llm.words import small_batches
 BLANK = "▁"                         # stands for a space in pieces
 # Words are remembered up to this many characters in all, then from anew.
 _REMEMBERED_CHARS = 1_500_000
+# Runs of up to this many characters are searched side by side, longer ones each by itself.
+_SHORT_RUN = 64
+# Numbers from here on stand for longer beginnings of pieces, those below for single characters.
+_LONGER = 0x110000
+# Numbers fit into so many bits; the largest of them ends a run.
+_BITS = 21
+_END = (1 << _BITS) - 1
+# So many pairs of pieces are remembered, as a power of two.
+_PAIR_BITS = 20
 # A run of letters, of digits or of other characters, with the blanks before it.
 _RUN = regex.compile(rf"{BLANK}*(?:\p{{L}}+|\p{{Nd}}+|[^\p{{L}}\p{{Nd}}{BLANK}]+)|{BLANK}+")
 
@@ -67,22 +78,50 @@ class PieceTransducer:
         self.reach = defaultdict(int)
         for piece in self.written:
             self.reach[piece[:2]] = max(self.reach[piece[:2]], len(piece))
-        self.adjacent = lru_cache(1 << 17)(self._adjacent)
+        self.adjacent = lru_cache(1 << 14)(self._adjacent)
+        self._number_states()
         # Ids already computed: of text behind a blank, under that text, and of other runs.
         self.words: dict[str, bytes] = {}
         self.inner_runs: dict[str, bytes] = {}
         self.remembered = 0
 
+    def _number_states(self) -> None:
+        """Lay the transducer out in arrays, so that many runs can pass through it at once.
+
+        A state is what has been read of a piece: a beginning of one or more characters.
+        """
+        self.names = sorted({piece[:n] for piece in self.written for n in range(2, len(piece) + 1)}, key=len)
+        numbers = {name: _LONGER + k for k, name in enumerate(self.names)}
+        states = _LONGER + len(self.names)
+        self.length = np.ones(states, np.int64)
+        self.piece = np.arange(states)                       # the longest piece that a state begins with
+        self.shorter = np.full(states, -1)                   # the next shorter one
+        self.id = np.full(states, -1, np.int32)
+        steps = []
+        for name, state in numbers.items():
+            begun = numbers.get(name[:-1], ord(name[0]))
+            steps.append((begun << _BITS | ord(name[-1]), state))
+            self.length[state] = len(name)
+            self.shorter[state] = self.piece[begun]
+            if name not in self.written:
+                self.piece[state] = self.piece[begun]
+        self.steps, self.reached = np.array(sorted(steps), np.int64).reshape(-1, 2).T.copy()
+        for piece, i in self.pieces.items():
+            if len(piece) == 1 or piece in numbers:
+                self.id[numbers.get(piece, ord(piece[0]))] = i
+        self.pairs = np.full(1 << _PAIR_BITS, -1)            # each with its answer as the last bit
+
     def _merged(self, text: str) -> list[str]:
         """Merge characters pair by pair, the best score first, then the leftmost."""
         parts = list(text)
-        while True:
-            best = max(((self.scores[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.scores), default=None)
-            if best is None:
-                return parts
-            k = -best[1]
+        scores = [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -math.inf:
+            k = scores.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            for i in range(max(k - 1, 0), min(k + 1, len(scores))):
+                scores[i] = self.scores.get(parts[i] + parts[i + 1], -math.inf)
+        return parts
 
     def _adjacent(self, left: str, right: str) -> bool:
         return self._merged(left + right) == [left, right]
@@ -113,41 +152,132 @@ class PieceTransducer:
                 path.pop(), ends.pop(), tried.pop()
         return path
 
-    def _ids(self, run: str) -> bytes:
-        """The ids of a run of text as 32-bit integers."""
+    def _name(self, state: int) -> str:
+        return chr(state) if state < _LONGER else self.names[state - _LONGER]
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pieces can stand side by side; all can at the start of a run, where ``left`` is -1."""
+        pairs = left << _BITS | right
+        slots = (pairs * 0x1E3779B97F4A7C15 >> 64 - _PAIR_BITS) & (1 << _PAIR_BITS) - 1
+        seen = self.pairs[slots]
+        fit = (seen & 1 > 0) | (left < 0)
+        new = np.flatnonzero((seen >> 1 != pairs) & (left >= 0))
+        if len(new):
+            distinct, places = np.unique(pairs[new], return_inverse=True)
+            answers = np.array([self._adjacent(self._name(pair >> _BITS), self._name(pair & _END))
+                                for pair in distinct.tolist()])
+            fit[new] = answers[places]
+            self.pairs[slots[new]] = pairs[new] << 1 | fit[new]
+        return fit
+
+    def _longest_pieces(self, codes: np.ndarray) -> np.ndarray:
+        """The longest piece that begins at each character."""
+        states = np.where(codes == _END, 0, codes)
+        reading, read = np.flatnonzero(codes != _END), 1
+        while len(reading):
+            step = states[reading] << _BITS | codes[reading + read]
+            k = np.searchsorted(self.steps[:-1], step)
+            goes_on = self.steps[k] == step
+            reading, read = reading[goes_on], read + 1
+            states[reading] = self.reached[k[goes_on]]
+        return self.piece[states]
+
+    def shortest_paths(self, runs: list[str]) -> list[bytes]:
+        """The ids of many runs, by the search of ``shortest_path`` for all of them side by side.
+
+        Every round tries one piece in each run that has not come to its end.
+        """
+        lengths = np.array([len(run) for run in runs], np.int64)
+        ends = np.cumsum(lengths + 1) - 1
+        codes = np.frombuffer("\n".join([*runs, ""]).encode("utf-32-le"), np.int32).astype(np.int64)
+        codes[ends] = _END
+        longest = self._longest_pieces(codes)
+        path = np.full(len(codes), -1)                         # the piece that ends before each character
+        at, end = ends - lengths, ends
+        piece = longest[at]
+        while len(at):
+            while len(stuck := np.flatnonzero(piece < 0)):     # no piece is left to try: take the last one back
+                here = at[stuck]
+                last = path[here]
+                path[here] = -1
+                at[stuck] = here - self.length[last]
+                piece[stuck] = self.shorter[last]
+            fit = self._fit(path[at], piece)
+            at = at + self.length[piece] * fit
+            path[at[fit]] = piece[fit]
+            piece = np.where(fit, longest[at], self.shorter[piece])
+            going = at < end
+            if not going.all():
+                at, end, piece = at[going], end[going], piece[going]
+        places = np.flatnonzero(path >= 0)
+        found = path[places]
+        bounds = [0, *np.searchsorted(places, ends, "right").tolist()]
+        ids = self.id[found]
+        packed = ids.tobytes()
+        out = [packed[4 * a:4 * b] for a, b in pairwise(bounds)]
+        for k in set((np.searchsorted(bounds, np.flatnonzero(ids < 0), "right") - 1).tolist()):
+            out[k] = self._ids([self._name(state) for state in found[bounds[k]:bounds[k + 1]].tolist()])
+        return out
+
+    def _ids(self, path: list[str]) -> bytes:
+        """The ids of pieces as 32-bit integers; characters without a piece as bytes."""
         ids = []
-        for piece in self.shortest_path(run):
+        for piece in path:
             ids += [self.pieces[piece]] if piece in self.pieces else [self.bytes[b] for b in piece.encode()]
         return np.array(ids, np.int32).tobytes()
 
+    def _memory(self, run: str) -> tuple[dict[str, bytes], str]:
+        """Where the ids of a run are remembered, and under which key."""
+        return (self.words, run[1:]) if run[0] == BLANK else (self.inner_runs, run)
+
     def _run(self, run: str) -> bytes:
         """The ids of a run, computed once."""
-        known, key = (self.words, run[1:]) if run[0] == BLANK else (self.inner_runs, run)
+        known, key = self._memory(run)
         if key not in known:
-            known[key] = self._ids(run)
+            known[key] = self._ids(self.shortest_path(run))
             self.remembered += len(run)
         return known[key]
 
     def _text(self, text: str) -> bytes:
         """The ids of normalised text."""
-        return b"".join(map(self._run, _RUN.findall(text))) if self.runs else self._ids(text)
+        return b"".join(map(self._run, _RUN.findall(text))) if self.runs else self._ids(self.shortest_path(text))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text, which gets a blank in front."""
+    def _learn(self, words: set[str], texts: list[str]) -> None:
+        """Remember the ids of all words, and of the short runs of other normalised texts."""
+        new = [word for word in words if word not in self.words]
+        short = [word for word in new if len(word) < _SHORT_RUN]
+        self.words.update(zip(short, self.shortest_paths([BLANK + word for word in short])))
+        self.remembered += sum(map(len, short))
+        for word in new:
+            if len(word) >= _SHORT_RUN:
+                self.words[word] = self._text(BLANK + word)
+                self.remembered += len(word)
+        runs = []
+        for run in {run for text in texts for run in _RUN.findall(text)}:
+            known, key = self._memory(run)
+            if len(run) <= _SHORT_RUN and key not in known:
+                runs.append(run)
+        for run, ids in zip(runs, self.shortest_paths(runs)):
+            known, key = self._memory(run)
+            known[key] = ids
+            self.remembered += len(run)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of texts, each of which gets a blank in front."""
         if self.remembered > _REMEMBERED_CHARS:
             self.words, self.inner_runs, self.remembered = {}, {}, 0
-        if not text:
-            return np.zeros(0, np.int32)
-        words = text.split(" ")
-        if not self.runs or "" in words or BLANK in text:
-            return np.frombuffer(self._text(BLANK + text.replace(" ", BLANK)), np.int32)
-        for word in words:
-            if word not in self.words:
-                ids = self._text(BLANK + word)
-                if word not in self.words:
-                    self.words[word] = ids
-                    self.remembered += len(word)
-        return np.frombuffer(b"".join([self.words[word] for word in words]), np.int32)
+        # Texts are cut at single blanks where that is enough, others into runs.
+        cut = [text.split(" ") if self.runs and text and BLANK not in text else [""] for text in texts]
+        cut = [[] if "" in words else words for words in cut]
+        whole = [BLANK + text.replace(" ", BLANK) if text and not words else "" for text, words in zip(texts, cut)]
+        if self.runs:
+            self._learn(set().union(*cut), [text for text in whole if text])
+        return [np.frombuffer(b"".join([self.words[word] for word in words]) if words else self._text(text) if text
+                              else b"", np.int32) for words, text in zip(cut, whole)]
+
+    def encode(self, text: str) -> np.ndarray:
+        """Piece ids of a text, which gets a blank in front."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids, without the blank in front."""
@@ -166,9 +296,9 @@ def encode_pieces(text: Column, model: str) -> Column:
     """
     @F.arrow_udf(ArrayType(IntegerType()))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = transducer(model).encode
+        encode_all = transducer(model).encode_all
         for texts in small_batches(batches):
-            found = [encode(t.as_py() or "") for t in texts]
+            found = encode_all([text or "" for text in texts.to_pylist()])
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
