@@ -5,13 +5,14 @@ from __future__ import annotations
 import struct
 import zlib
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import risk, similarity
 from vitrine.plans import medallion
 from vitrine.session import run_folder
-from vitrine.sources.images import read_image_folder, undecodable_images
+from vitrine.sources.images import grey_pixels, read_image_folder, undecodable_images
 
 FEED = ("unit_id long, category string, category_confidence double, image_url string, "
         "last_judgment_at string, source_file string")
@@ -82,3 +83,27 @@ def test_damaged_and_freely_named_images(spark, tmp_path):
     assert {name: r.item_id for name, r in found.items()} == {"12.png": 12, "red shoe+.png": None}
     assert found["12.png"].pixels == [0, 200, 7, 255]
     assert [r.filename for r in undecodable_images(spark, str(tmp_path)).collect()] == ["13.png"]
+
+
+def test_many_small_images_share_tasks(spark, tmp_path):
+    """Made-up images of one to five pixels, one damaged; Spark's own plan gives each file a partition."""
+    for k in range(160):
+        (tmp_path / f"{k}.png").write_bytes(_png(1 + k % 5, [bytes([k] * (1 + k % 5))]) if k else b"damaged")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        found = read_image_folder(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() == 10
+        assert {r.item_id: r.pixels for r in found.collect()} == {k: [k] * (1 + k % 5) for k in range(1, 160)}
+        assert [r.filename for r in undecodable_images(spark, str(tmp_path)).collect()] == ["0.png"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_large_batches_of_pixels_come_back_in_pieces():
+    """Made-up images: grey and colour, and one without pixels."""
+    images = [(bytes(700_000), 1), (bytes([10, 20, 30]) * 400_000, 3), (b"", 1), (bytes([7, 9]), 1)]
+    pieces = list(grey_pixels.func(iter([tuple(map(pd.Series, zip(*images)))])))
+    assert [len(p) for p in pieces] == [2, 2]
+    assert [len(x) for p in pieces for x in p] == [700_000, 400_000, 0, 2]
+    assert set(pieces[0][1]) == {22} and list(pieces[1][1]) == [7, 9]

Image folder: let each task read many small files

Symptom: image_folder_read spends most of its CPU time on starting tasks, not on decoding pictures.
Evidence: 19,939 small files are read by 4,985 tasks of four files, as Spark counts opening a file as 4 MB of reading; each task sets up a Python function anew. Seconds per input GB: JVM 3,089, Python 5,085, GC 186.
Fix: a task takes over 16 of Spark's partitions while every core still has a task. Grey values come back in pieces of about a million, so that longer batches need no more memory for results.
Effect: at 1 GB of input CPU 2681 -> 1314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11746 -> 6118 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 106 -> 67 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2254 -> 1419 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,10 @@ Spark's image source decodes the files (PNG, JPEG, ...) on the executors. Grey
 images carry one byte per pixel; colour images (stored B, G, R[, A]) are turned
 into grey with the ITU-R 601 luma weights. Files that cannot be decoded are
 listed by ``undecodable_images``.
+
+Spark counts the opening of a file as 4 MB of reading, so that a few small images fill
+a partition and starting tasks costs more than decoding. Each task therefore reads
+several such partitions, as long as every core has a task.
 """
 
 from __future__ import annotations
@@ -15,17 +19,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+PARTITIONS_PER_TASK = 16
+# Grey values are handed back in pieces of about this many, however many images a batch has.
+PIECE_PIXELS = 1_000_000
+
 
 @F.pandas_udf(ArrayType(IntegerType()))
 def grey_pixels(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Grey values of decoded images, row by row, given their bytes and number of channels."""
     for data, channels in batches:
-        out = []
+        out, held = [], 0
         for raw, n in zip(data, channels):
             values = np.frombuffer(raw, np.uint8).reshape(-1, n)
             out.append(values[:, 0] if n == 1 else np.floor(
                 values[:, :3] @ np.array([0.114, 0.587, 0.299]) + 0.5).astype(int))
-        yield pd.Series(out)
+            held += len(values)
+            if held >= PIECE_PIXELS:
+                yield pd.Series(out)
+                out, held = [], 0
+        if out:
+            yield pd.Series(out)
 
 
 def _file_name(path: Column) -> Column:
@@ -33,7 +46,9 @@ def _file_name(path: Column) -> Column:
 
 
 def _images(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("image").option("dropInvalid", "false").load(folder).select("image.*")
+    found = spark.read.format("image").option("dropInvalid", "false").load(folder).select("image.*")
+    tasks = found.rdd.getNumPartitions() // PARTITIONS_PER_TASK
+    return found.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
