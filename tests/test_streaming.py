@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.schemas import MODEL_SCORES_SCHEMA, SCAN_EVENTS_SCHEMA
 from vitrine.streaming import jobs
+from vitrine.streaming.conflicts import contradicted
 from vitrine.streaming.epochs import latest_per_key, latest_snapshot
 
 UTC = dt.timezone.utc
@@ -82,3 +83,21 @@ def test_conflicting_scans_alert_once_in_any_order(spark, tmp_path):
     by_id = {s[0]: (s[0], s[3], s[5], s[8].replace(tzinfo=None)) for s in scans}
     assert sorted((r.scan_id, r.item_id, r.predicted_label, r.scanned_at.replace(tzinfo=None)) for r in alerts) == [
         by_id[k] for k in sorted(expected)]
+
+
+def test_conflicts_take_one_shuffle_and_one_sort(spark, capsys):
+    """Made-up scans: one product with several classes at one moment, one with an hour between its classes."""
+    start = dt.datetime(2025, 10, 6, 11, 30, tzinfo=UTC)
+    rows = [(k, item, label, start + dt.timedelta(minutes=m)) for k, (item, label, m) in enumerate([
+        (1, "Boot", 0), (1, "Scarf", 0), (1, "Boot", 0), (1, "Boot", 60), (1, "Boot", 121),
+        (2, "Boot", 0), (2, "Boot", 60), (2, "Scarf", 60), (2, "Scarf", 90), (2, "Scarf", 121),
+        (3, "Boot", 0), (3, "Scarf", 61)])]
+    scans = spark.createDataFrame(rows, "scan_id long, item_id long, predicted_label string, scanned_at timestamp")
+    judged = contradicted(scans)
+    assert sorted(r.scan_id for r in judged.where("conflict").collect()) == [0, 1, 2, 3, 6, 7, 8]
+    assert sorted(r.scan_id for r in judged.collect()) == list(range(len(rows)))
+    assert contradicted(scans.limit(0)).count() == 0
+    capsys.readouterr()
+    contradicted(scans).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and plan.count(" Sort ") == 1

Conflicting scans: compare scans in one shuffle instead of two

Symptom: stream_conflicting_scans shuffles every recent scan three times in each micro-batch.
Evidence: over 2,424,000 scans the run writes 305 MB of shuffle data. After copies are removed, scans are dealt out by product, shift and moment to be gathered in lists, and then once more by product and shift to be put in order.
Fix: the window over a product's shift reaches to the end of each moment, so that scans need not be gathered by moment first. One shuffle and one sort remain after copies are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 776 s, shuffle 1.08 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.09 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2722 -> 2044 s, shuffle 6.53 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 18.35 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 925 -> 718 s, shuffle 1.09 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -24,24 +24,21 @@ _SCAN = ["scan_id", "item_id", "predicted_label", "scanned_at"]
 def contradicted(scans: DataFrame) -> DataFrame:
     """Add ``conflict``: whether the product got another class at the same time or up to an hour before.
 
-    Scans of one product and moment are looked at together. The latest moment with
-    another class is the one before the product's class last changed.
+    The latest scan with another class is the one before the product's class last
+    changed, in order of time. The window reaches to the end of a scan's moment, so that
+    all scans of a moment see a change among them.
     """
     def shift(at):
         return F.floor(F.unix_seconds(at) / SHIFT_SECONDS)
 
-    at = F.col("scanned_at")
-    rest = [c for c in scans.columns if c not in ("item_id", "scanned_at")]
-    moments = (scans.withColumn("_shift", F.explode(F.array_distinct(F.array(shift(at), shift(at + F.expr(SPAN))))))
-               .groupBy("item_id", "_shift", "scanned_at")
-               .agg(F.min("predicted_label").alias("_first"), F.max("predicted_label").alias("_last"),
-                    F.collect_list(F.struct(*rest)).alias("_scans")))
+    at, label = F.col("scanned_at"), F.col("predicted_label")
     in_order = Window.partitionBy("item_id", "_shift").orderBy("scanned_at")
-    changed = (F.lag("_first").over(in_order) != F.col("_first")) | (F.lag("_last").over(in_order) != F.col("_last"))
-    other = F.last("_changed", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    judged = moments.withColumn("_changed", F.when(changed, F.lag("scanned_at").over(in_order))).withColumn(
-        "conflict", (F.col("_first") != F.col("_last")) | F.coalesce(other >= at - F.expr(SPAN), F.lit(False)))
-    return judged.where(F.col("_shift") == shift(at)).select("item_id", "scanned_at", "conflict", F.inline("_scans"))
+    changed = F.when(F.lag(label).over(in_order) != label, F.lag(at).over(in_order))
+    other = F.last("_changed", ignorenulls=True).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    judged = (scans.withColumn("_shift", F.explode(F.array_distinct(F.array(shift(at), shift(at + F.expr(SPAN))))))
+              .withColumn("_changed", changed)
+              .withColumn("conflict", F.coalesce(other >= at - F.expr(SPAN), F.lit(False))))
+    return judged.where(F.col("_shift") == shift(at)).drop("_shift", "_changed")
 
 
 def alert_writer(alert_path: str, recent_path: str):
