@@ -101,3 +101,25 @@ def test_conflicts_take_one_shuffle_and_one_sort(spark, capsys):
     contradicted(scans).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange ") == 1 and plan.count(" Sort ") == 1
+
+
+def test_old_scans_are_forgotten_when_a_batch_is_written(spark, tmp_path):
+    """Made-up scans: most of the first batch is older than 14 days when it ends; the last batch has no valid scan."""
+    def scan(k, item, label, day, minute=0):
+        at = dt.datetime(2025, 10, 6, 8, minute, tzinfo=UTC) + dt.timedelta(days=day)
+        return (k, "run", k, item, None, label, 0.9, 1.0, at, at)
+
+    waves = [
+        [scan(1, 1, "Boot", 0), scan(2, 1, "Scarf", 0, 5), scan(3, 2, "Boot", 1), scan(4, 3, "Boot", 20), scan(5, 1, "Boot", 30)],
+        [scan(6, 2, "Scarf", 1, 5), scan(7, 3, "Scarf", 20, 5), scan(2, 1, "Scarf", 0, 5), scan(8, 1, "Scarf", 30, 5)],
+        [scan(7, 3, "Scarf", 20, 5), scan(9, 3, "Boot", 20, 10)],
+        [(10, "run", 10, None, None, "Boot", 0.9, 1.0, None, None)],
+    ]
+    kept, alerted = [], []
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, SCAN_EVENTS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "scans" / f"wave_{i}"))
+        jobs.alert_conflicting_scans(spark, f"{tmp_path}/scans/*/*.parquet", str(tmp_path / "alerts"), str(tmp_path / "ck"))
+        kept.append(sorted(r.scan_id for r in spark.read.parquet(f"{tmp_path}/ck/recent_scans/{i % 2}").collect()))
+        alerted.append(sorted(r.scan_id for r in spark.read.parquet(f"{tmp_path}/alerts/epoch={i:012d}").collect()))
+    assert alerted == [[2], [7, 8], [9], []]
+    assert kept == [[2, 4, 5], [4, 5, 7, 8], [4, 5, 7, 8, 9], [4, 5, 7, 8, 9]]

Conflicting scans: forget old scans when a batch is written

Symptom: stream_conflicting_scans reads the scans kept from earlier batches three times: for the latest time, for comparison and for new alerts.
Evidence: over 2,424,000 scans in four batches, up to 783,354 scans are kept after a batch, although about 230,000 are still needed. The run reads 24.48 million rows, 14.54 million of them to lay out the input.
Fix: a batch finds its latest time first, writes only scans that can still matter or are newly alerted, and stores the latest time with them. The next batch takes it from there instead of searching all kept scans. The stream reads only the four columns it needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 776 s, shuffle 1.08 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.09 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2722 -> 2044 s, shuffle 6.53 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 19.62 -> 18.35 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 925 -> 718 s, shuffle 1.09 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -2,7 +2,9 @@
 
 Each micro-batch is looked at together with the scans of the last 14 days, which are kept
 beside the stream's progress in two folders in turn: a batch reads what the one before it
-wrote, so that repeating it after a stop gives the same alerts. Older scans are forgotten.
+wrote, so that repeating it after a stop gives the same alerts. Older scans are forgotten
+when a batch is written, and each row names the latest time read so far, so that the next
+batch need not search for it.
 
 Scans are compared per product and shift of six hours. Those of a shift's last hour also
 visit the next one, whose scans they can contradict, so that a product with very many
@@ -50,16 +52,24 @@ def alert_writer(alert_path: str, recent_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         scans = batch.select(*_SCAN).dropna().withColumn("alerted_in", F.lit(None).cast("long"))
+        kept = scans.withColumn("latest", F.col("scanned_at")).schema
+        latest = scans.agg(F.max("scanned_at")).scalar()
+
+        def needed(latest):
+            return F.coalesce(F.col("scanned_at") >= latest - F.expr(LATE_BOUND) - F.expr(SPAN), F.lit(True))
+
         if epoch_id:
-            recent = spark.read.schema(scans.schema).parquet(f"{recent_path}/{(epoch_id - 1) % 2}")
-            oldest = recent.agg(F.max("scanned_at") - F.expr(LATE_BOUND)).scalar()
-            in_time = F.col("scanned_at") >= F.coalesce(oldest, F.col("scanned_at"))
-            still_needed = F.col("scanned_at") >= oldest - F.expr(SPAN)
-            scans = scans.where(in_time).unionByName(recent.where(still_needed))
+            recent = spark.read.schema(kept).parquet(f"{recent_path}/{(epoch_id - 1) % 2}")
+            before = recent.select("latest").limit(1).scalar()
+            in_time = F.coalesce(F.col("scanned_at") >= before - F.expr(LATE_BOUND), F.lit(True))
+            scans = scans.where(in_time).unionByName(recent.where(needed(before)).drop("latest"))
+            latest = F.greatest(latest, before)
         once = scans.groupBy(*_SCAN).agg(F.max("alerted_in").alias("alerted_in"))
         told = F.coalesce("alerted_in", F.when(F.col("conflict"), F.lit(epoch_id).cast("long")))
         seen = f"{recent_path}/{epoch_id % 2}"
-        contradicted(once).select(*_SCAN, told.alias("alerted_in")).write.mode("overwrite").parquet(seen)
-        alerts = spark.read.schema(scans.schema).parquet(seen).where(F.col("alerted_in") == epoch_id).select(*_SCAN)
+        judged = contradicted(once).select(*_SCAN, told.alias("alerted_in"), latest.alias("latest"))
+        new = F.col("alerted_in") == epoch_id
+        judged.where(needed(F.col("latest")) | new).write.mode("overwrite").parquet(seen)
+        alerts = spark.read.schema(kept).parquet(seen).where(new).select(*_SCAN)
         alerts.write.mode("overwrite").parquet(f"{alert_path}/epoch={epoch_id:012d}")
     return write

@@ -143,4 +143,5 @@ def alert_conflicting_scans(spark: SparkSession, path_glob: str, alert_path: str
                             every: str | None = None) -> StreamingQuery | None:
     """Write an alert for each scan that contradicts one of the hour before, each once, in per-epoch folders."""
     writer = alert_writer(alert_path, f"{checkpoint}/recent_scans")
-    return _run(read_scan_stream(spark, path_glob).writeStream.foreachBatch(writer), checkpoint, every)
+    scans = read_scan_stream(spark, path_glob).select("scan_id", "item_id", "predicted_label", "scanned_at")
+    return _run(scans.writeStream.foreachBatch(writer), checkpoint, every)
